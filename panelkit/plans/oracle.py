@@ -1,0 +1,7 @@
+"""Reference SQL for the queries whose result SQL can state exactly.
+
+Each statement runs on DuckDB over the landed tables registered as views
+under their table names, and is compared with the Spark job in tests.
+"""
+
+REFERENCE_SQL: dict[str, str] = {}

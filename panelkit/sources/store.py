@@ -88,6 +88,7 @@ class TableStore:
         metrics: list | None = None,
         validate=None,
         drop: list[str] | None = None,
+        partition_by: list[str] | None = None,
     ) -> WriteResult | None:
         """Write ``df`` as a new complete version of ``name`` and commit it.
 
@@ -97,7 +98,8 @@ class TableStore:
         ``validate(metrics_dict)`` may raise to refuse the commit. With
         ``skip_if_empty`` an empty result is not committed and ``None`` is
         returned, keeping the previous version. Columns in ``drop`` are
-        visible to ``metrics`` but not stored.
+        visible to ``metrics`` but not stored. ``partition_by`` lays the
+        version out in one folder per value of those columns.
         """
         version = self._new_version()
         path = f"{self.root}/{name}/v={version}"
@@ -105,7 +107,10 @@ class TableStore:
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *(metrics or []))
         if drop:
             observed = observed.drop(*drop)
-        observed.write.mode("errorifexists").parquet(path)
+        writer = observed.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         values = obs.get
         rows = int(values["rows"])
         if validate is not None:
