@@ -192,3 +192,72 @@ def food_values_lost_in_cast(spark: SparkSession, folder: str, config: PanelConf
     food = food_table(spark, folder, config)
     long = food.unpivot(["country_code", "year"], config.food_columns, "item", "value_text")
     return long.filter(F.col("value_text").isNotNull() & safe_double("value_text").isNull())
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, landed tables registered as views by name).
+# ---------------------------------------------------------------------------
+
+AREA_LABELS_SQL = """
+SELECT fao_area AS area, code AS country_code FROM countries WHERE NOT is_aggregate AND fao_area IS NOT NULL
+UNION ALL
+SELECT fao_area AS area, area_code AS country_code FROM areas WHERE fao_area IS NOT NULL
+"""
+
+_FOOD_PICKS = ",\n  ".join(
+    f"arg_min(v, {{'f': source_file, 'l': line_no}}) FILTER (WHERE item = '{item}') AS {name}"
+    for item, name in DEFAULT_CONFIG.food_items
+)
+
+BUILD_FOOD_TABLE_SQL = f"""
+WITH labels AS ({AREA_LABELS_SQL}),
+r AS (
+  SELECT f.source_file, f.line_no, f.item, l.country_code,
+    TRY_CAST(CASE WHEN contains(f.year, '-') THEN right(f.year, 4) ELSE f.year END AS BIGINT) AS end_year,
+    CASE WHEN f.value IS NULL OR f.value IN ('', 'NA', 'N/A', 'null') THEN NULL ELSE f.value END AS v
+  FROM food_rows f JOIN labels l ON l.area = f.area
+  WHERE f.item IN ({", ".join(f"'{i}'" for i, _ in DEFAULT_CONFIG.food_items)})
+)
+SELECT country_code, end_year AS year,
+  {_FOOD_PICKS}
+FROM r
+WHERE v IS NOT NULL
+GROUP BY country_code, end_year
+"""
+
+STAGE_FOOD_ROWS_SQL = f"""
+WITH labels AS ({AREA_LABELS_SQL})
+SELECT f.source_file, f.line_no, f.area, l.country_code, f.item,
+  TRY_CAST(CASE WHEN contains(f.year, '-') THEN right(f.year, 4) ELSE f.year END AS BIGINT) AS end_year,
+  CASE WHEN f.value IS NULL OR f.value IN ('', 'NA', 'N/A', 'null') THEN NULL ELSE f.value END AS value_text,
+  TRY_CAST(CASE WHEN f.value IS NULL OR f.value IN ('', 'NA', 'N/A', 'null') THEN NULL ELSE f.value END AS DOUBLE) AS value_num
+FROM food_rows f LEFT JOIN labels l ON l.area = f.area
+"""
+
+FOOD_CONFLICT_AUDIT_SQL = """
+WITH r AS (
+  SELECT area, item, year, source_file, line_no,
+    TRY_CAST(CASE WHEN contains(year, '-') THEN right(year, 4) ELSE year END AS BIGINT) AS end_year,
+    CASE WHEN value IS NULL OR value IN ('', 'NA') THEN NULL ELSE value END AS v
+  FROM food_rows
+)
+SELECT area, item, end_year, count(*) AS n_rows, count(DISTINCT v) AS n_distinct_values,
+  arg_min(v, {'f': source_file, 'l': line_no}) FILTER (WHERE v IS NOT NULL) AS kept_value,
+  arg_min(year, {'f': source_file, 'l': line_no}) FILTER (WHERE v IS NOT NULL) AS kept_year_text
+FROM r WHERE end_year IS NOT NULL
+GROUP BY area, item, end_year
+HAVING count(*) >= 2
+"""
+
+FOOD_ITEM_COVERAGE_SQL = f"""
+WITH labels AS ({AREA_LABELS_SQL}),
+r AS (
+  SELECT f.item, l.country_code,
+    TRY_CAST(CASE WHEN contains(f.year, '-') THEN right(f.year, 4) ELSE f.year END AS BIGINT) AS end_year,
+    CASE WHEN f.value IS NULL OR f.value IN ('', 'NA') THEN NULL ELSE f.value END AS v
+  FROM food_rows f JOIN labels l ON l.area = f.area
+)
+SELECT item, count(*) AS n_rows, count(DISTINCT country_code) AS n_areas, count(v) AS n_values,
+  min(end_year) AS min_end_year, max(end_year) AS max_end_year
+FROM r WHERE end_year IS NOT NULL GROUP BY item
+"""

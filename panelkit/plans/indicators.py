@@ -216,3 +216,111 @@ def benchmark_fill_provenance(spark: SparkSession, folder: str, config: PanelCon
     return marked.join(values, ["benchmark", "source_year"], "left").select(
         "benchmark", "year", "source_year", "kind", "value"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, landed tables registered as views by name).
+# ---------------------------------------------------------------------------
+
+# Current value of every yearly cell: the value at the latest delivery,
+# NaN read as NULL.
+CURRENT_YEARLY_CELLS_SQL = """
+SELECT series, economy, TRY_CAST(substr(time, 3) AS BIGINT) AS year,
+       arg_max({'v': CASE WHEN isnan(value) THEN NULL ELSE value END}, fetched_at).v AS value
+FROM indicator_obs
+WHERE regexp_full_match(time, 'YR[0-9]{4}')
+GROUP BY series, economy, time
+"""
+
+LATEST_POVERTY_WITH_YEAR_SQL = f"""
+WITH cells AS ({CURRENT_YEARLY_CELLS_SQL}),
+focus AS (SELECT code FROM countries WHERE NOT is_aggregate UNION SELECT area_code FROM areas),
+pov AS (
+  SELECT economy, year, value AS v FROM cells
+  WHERE series = 'SI.POV.DDAY' AND year BETWEEN 2010 AND 2024 AND economy IN (SELECT code FROM focus)
+)
+SELECT economy AS country_code, year,
+  round(last_value(v IGNORE NULLS) OVER w / 100.0 * 10000.0) / 10000.0 AS poverty_ratio,
+  last_value(CASE WHEN v IS NOT NULL THEN year END IGNORE NULLS) OVER w AS poverty_data_year,
+  round(v / 100.0 * 10000.0) / 10000.0 AS poverty_ratio_raw
+FROM pov
+WINDOW w AS (PARTITION BY economy ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+_SERIES_PIVOT = ",\n  ".join(
+    f"max(CASE WHEN series = '{s}' THEN value END) AS {m}" for s, m in DEFAULT_CONFIG.series
+)
+
+
+
+def _wide_sql(extra_where: str = "") -> str:
+    """Default series of current yearly cells pivoted per (economy, year)."""
+    series = ", ".join(f"'{s}'" for s in DEFAULT_CONFIG.series_ids)
+    return f"""
+WITH cells AS ({CURRENT_YEARLY_CELLS_SQL})
+SELECT economy AS country_code, year,
+  {_SERIES_PIVOT}
+FROM cells
+WHERE series IN ({series}) {extra_where}
+GROUP BY economy, year
+"""
+
+
+INDICATOR_WIDE_TABLE_SQL = _wide_sql()
+
+INDICATOR_LONG_TABLE_SQL = f"""
+WITH cells AS ({CURRENT_YEARLY_CELLS_SQL})
+SELECT c.economy AS country_code, c.year, s.metric_name AS indicator, c.value
+FROM cells c JOIN series_catalogue s ON s.series_id = c.series
+"""
+
+_BENCH_PIVOT = ",\n  ".join(
+    f"max(CASE WHEN economy = '{c}' THEN value END) AS {n}" for c, n in DEFAULT_CONFIG.benchmarks
+)
+_BENCH_FILL = ",\n  ".join(
+    f"round_even(coalesce(last_value({n} IGNORE NULLS) OVER fw, first_value({n} IGNORE NULLS) OVER bw) * 10000.0, 0) / 10000.0 AS {n}"
+    for n in DEFAULT_CONFIG.benchmark_columns
+)
+
+BENCHMARK_TABLE_SQL = f"""
+WITH cells AS ({CURRENT_YEARLY_CELLS_SQL}),
+b AS (
+  SELECT year, {_BENCH_PIVOT}
+  FROM cells
+  WHERE series = 'SI.POV.DDAY' AND year BETWEEN 2010 AND 2024
+    AND economy IN ({", ".join(f"'{c}'" for c in DEFAULT_CONFIG.benchmark_codes)})
+  GROUP BY year
+)
+SELECT year,
+  {_BENCH_FILL}
+FROM b
+WINDOW fw AS (ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+       bw AS (ORDER BY year ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+"""
+
+_METRICS_EVEN = ",\n  ".join(
+    f"round_even(w.{m} * 10000.0, 0) / 10000.0 AS {m}" for m in DEFAULT_CONFIG.metric_names
+)
+
+BUILD_INDICATOR_TABLE_SQL = f"""
+WITH w AS ({_wide_sql("AND year BETWEEN 2010 AND 2024")}),
+focus AS (SELECT code FROM countries WHERE NOT is_aggregate UNION SELECT area_code FROM areas),
+bench AS ({BENCHMARK_TABLE_SQL})
+SELECT w.country_code, w.year,
+  {_METRICS_EVEN},
+  {", ".join(f"bench.{n}" for n in DEFAULT_CONFIG.benchmark_columns)}
+FROM w LEFT JOIN bench ON bench.year = w.year
+WHERE w.country_code IN (SELECT code FROM focus)
+"""
+
+_FILL_METRICS = ",\n  ".join(
+    f"last_value({m} IGNORE NULLS) OVER w AS {m}" for m in DEFAULT_CONFIG.metric_names
+)
+
+FILL_FORWARD_METRICS_SQL = f"""
+WITH wide AS ({INDICATOR_WIDE_TABLE_SQL})
+SELECT country_code, year,
+  {_FILL_METRICS}
+FROM wide
+WINDOW w AS (PARTITION BY country_code ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -226,3 +226,45 @@ def survey_fetch_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _count_true(c):
     return F.sum(F.when(c, 1).otherwise(0)).cast("long")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, landed tables registered as views by name).
+# ---------------------------------------------------------------------------
+
+# Records of accepted responses (status 200, JSON-object body).
+SURVEY_RECORDS_SQL = """
+SELECT request_key, fetched_at, e
+FROM (
+  SELECT request_key, fetched_at,
+    unnest(CASE WHEN json_type(body::JSON, '$.data') = 'ARRAY'
+                THEN from_json(json_extract(body, '$.data'), '["json"]') END) AS e
+  FROM survey_responses
+  WHERE status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body::JSON) END) = 'OBJECT'
+)
+"""
+
+BUILD_SURVEY_TABLE_SQL = f"""
+SELECT e->>'$.location_code' AS country_code,
+  TRY_CAST(e->>'$.mpi' AS DOUBLE) AS mpi_score,
+  TRY_CAST(e->>'$.headcount_ratio' AS DOUBLE) AS poverty_headcount_pct,
+  TRY_CAST(e->>'$.intensity_of_deprivation' AS DOUBLE) AS deprivation_intensity,
+  e->>'$.reference_period_start' AS report_year
+FROM ({SURVEY_RECORDS_SQL})
+"""
+
+SURVEY_REJECTED_BATCHES_SQL = """
+SELECT request_key, status, fetched_at,
+  CASE WHEN status IS NULL OR status <> 200 THEN 'status' ELSE 'body' END AS reason
+FROM survey_responses
+WHERE NOT coalesce(status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body::JSON) END) = 'OBJECT', false)
+"""
+
+SURVEY_COUNTRY_YEAR_MAX_SQL = f"""
+SELECT country_code, left(report_year, 4) AS period_year,
+  max(mpi_score) AS mpi_score, max(poverty_headcount_pct) AS poverty_headcount_pct,
+  max(deprivation_intensity) AS deprivation_intensity, count(*) AS n_records
+FROM ({BUILD_SURVEY_TABLE_SQL})
+WHERE report_year IS NOT NULL
+GROUP BY country_code, left(report_year, 4)
+"""
