@@ -336,3 +336,231 @@ def rows_dropped_by_spine(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.min("y").alias("min_year"), F.max("y").alias("max_year")
     ).withColumn("source", F.lit("survey"))
     return fd.unionByName(sd).select("source", "country_code", "n_rows", "min_year", "max_year")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, landed tables registered as views by name).
+# ---------------------------------------------------------------------------
+
+
+def _sql_consts():
+    from panelkit.plans.food import BUILD_FOOD_TABLE_SQL
+    from panelkit.plans.indicators import BUILD_INDICATOR_TABLE_SQL, CURRENT_YEARLY_CELLS_SQL
+    from panelkit.plans.panel import BUILD_PANEL_SQL, panel_sql_as_of
+    from panelkit.plans.survey import BUILD_SURVEY_TABLE_SQL
+
+    return BUILD_FOOD_TABLE_SQL, BUILD_INDICATOR_TABLE_SQL, CURRENT_YEARLY_CELLS_SQL, BUILD_PANEL_SQL, panel_sql_as_of, BUILD_SURVEY_TABLE_SQL
+
+
+(_FOOD_SQL, _INDICATOR_SQL, _CELLS_SQL, _PANEL_SQL, _panel_sql_as_of, _SURVEY_SQL) = _sql_consts()
+
+_REGIONS_SQL = """
+SELECT code, region FROM countries
+UNION ALL
+SELECT a.area_code, c.region FROM areas a LEFT JOIN countries c ON c.code = a.country_code
+"""
+
+YOY_CHANGE_SQL = f"""
+WITH cells AS ({_CELLS_SQL}),
+c AS (SELECT * FROM cells WHERE value IS NOT NULL AND series IN (SELECT series_id FROM series_catalogue)),
+l AS (SELECT *, lag(year) OVER w AS prev_year, lag(value) OVER w AS prev_value
+      FROM c WINDOW w AS (PARTITION BY series, economy ORDER BY year))
+SELECT series, economy, year, value, prev_year, prev_value, value - prev_value AS change,
+  CASE WHEN prev_value <> 0 THEN (value - prev_value) / abs(prev_value) * 100.0 END AS pct_change
+FROM l WHERE prev_year IS NOT NULL
+"""
+
+POVERTY_TREND_SLOPE_SQL = f"""
+WITH cells AS ({_CELLS_SQL}),
+c AS (SELECT economy, year, value FROM cells
+      WHERE series = 'SI.POV.DDAY' AND value IS NOT NULL AND year BETWEEN 2010 AND 2024)
+SELECT economy, count(*) AS n_points,
+  regr_slope(value, CAST(year - 2010 AS DOUBLE)) AS slope,
+  regr_intercept(value, CAST(year - 2010 AS DOUBLE)) AS intercept_2010,
+  min(year) AS first_year, max(year) AS last_year
+FROM c GROUP BY economy HAVING count(*) >= 2
+"""
+
+REGION_WEIGHTED_POVERTY_SQL = f"""
+WITH cells AS ({_CELLS_SQL}),
+v AS (
+  SELECT economy, year,
+    max(CASE WHEN series = 'SI.POV.DDAY' THEN value END) AS pov,
+    max(CASE WHEN series = 'SP.POP.TOTL' THEN value END) AS pop
+  FROM cells WHERE series IN ('SI.POV.DDAY', 'SP.POP.TOTL') AND year BETWEEN 2010 AND 2024
+  GROUP BY economy, year
+)
+SELECT c.region, v.year, count(*) AS n_members, sum(pop) AS population, sum(pov * pop) / sum(pop) AS weighted_poverty
+FROM v JOIN countries c ON c.code = v.economy
+WHERE NOT c.is_aggregate AND c.region IS NOT NULL AND pov IS NOT NULL AND pop IS NOT NULL
+GROUP BY c.region, v.year
+"""
+
+BENCHMARK_CONSISTENCY_SQL = f"""
+WITH rw AS ({REGION_WEIGHTED_POVERTY_SQL}),
+cells AS ({_CELLS_SQL}),
+pub AS (SELECT economy AS region, year, value AS published FROM cells WHERE series = 'SI.POV.DDAY' AND value IS NOT NULL)
+SELECT rw.region, rw.year, pub.published, rw.weighted_poverty, pub.published - rw.weighted_poverty AS difference
+FROM rw LEFT JOIN pub ON pub.region = rw.region AND pub.year = rw.year
+"""
+
+SUBNATIONAL_POVERTY_SPREAD_SQL = f"""
+WITH cells AS ({_CELLS_SQL})
+SELECT a.country_code, c.year, count(*) AS n_areas, min(c.value) AS min_value, max(c.value) AS max_value,
+  avg(c.value) AS mean_value, stddev_samp(c.value) AS stddev
+FROM cells c JOIN areas a ON a.area_code = c.economy
+WHERE c.series = 'SI.POV.DDAY' AND c.value IS NOT NULL
+GROUP BY a.country_code, c.year HAVING count(*) >= 2
+"""
+
+AREA_ROLLUP_TO_COUNTRY_SQL = f"""
+WITH cells AS ({_CELLS_SQL}),
+v AS (
+  SELECT economy, year,
+    max(CASE WHEN series = 'SI.POV.DDAY' THEN value END) AS pov,
+    max(CASE WHEN series = 'SP.POP.TOTL' THEN value END) AS pop
+  FROM cells WHERE series IN ('SI.POV.DDAY', 'SP.POP.TOTL') GROUP BY economy, year
+),
+r AS (
+  SELECT a.country_code, v.year, count(*) AS n_areas, sum(pop) AS area_population,
+    sum(pov * pop) / sum(pop) AS rollup_poverty
+  FROM v JOIN areas a ON a.area_code = v.economy
+  WHERE pov IS NOT NULL AND pop IS NOT NULL GROUP BY a.country_code, v.year
+)
+SELECT r.*, v.pov AS own_poverty FROM r LEFT JOIN v ON v.economy = r.country_code AND v.year = r.year
+"""
+
+ANCESTOR_FALLBACK_FILL_SQL = f"""
+WITH cells AS ({_CELLS_SQL}),
+v AS (SELECT economy, year, value FROM cells WHERE series = 'SI.POV.DDAY' AND value IS NOT NULL AND year BETWEEN 2010 AND 2024),
+parent AS (
+  SELECT code, CASE WHEN code = 'WLD' THEN NULL WHEN is_aggregate THEN 'WLD' ELSE coalesce(region, 'WLD') END AS p
+  FROM countries
+),
+econ AS (
+  SELECT area_code AS economy, country_code AS p1 FROM areas
+  UNION ALL
+  SELECT c.code, p.p FROM countries c JOIN parent p ON p.code = c.code WHERE NOT c.is_aggregate
+),
+chain AS (
+  SELECT e.economy, e.p1, p2.p AS p2, p3.p AS p3
+  FROM econ e LEFT JOIN parent p2 ON p2.code = e.p1 LEFT JOIN parent p3 ON p3.code = p2.p
+),
+grid AS (SELECT chain.*, y.year FROM chain, (SELECT unnest(range(2010, 2025)) AS year) y),
+j AS (
+  SELECT g.economy, g.year, g.p1, g.p2, g.p3, v0.value AS v0, v1.value AS v1, v2.value AS v2, v3.value AS v3
+  FROM grid g
+  LEFT JOIN v v0 ON v0.economy = g.economy AND v0.year = g.year
+  LEFT JOIN v v1 ON v1.economy = g.p1 AND v1.year = g.year AND g.p1 IN (SELECT code FROM countries)
+  LEFT JOIN v v2 ON v2.economy = g.p2 AND v2.year = g.year AND g.p2 IN (SELECT code FROM countries)
+  LEFT JOIN v v3 ON v3.economy = g.p3 AND v3.year = g.year AND g.p3 IN (SELECT code FROM countries)
+)
+SELECT economy, CAST(year AS BIGINT) AS year, coalesce(v0, v1, v2, v3) AS value,
+  CASE WHEN v0 IS NOT NULL THEN economy WHEN v1 IS NOT NULL THEN p1 WHEN v2 IS NOT NULL THEN p2 WHEN v3 IS NOT NULL THEN p3 END AS source_code,
+  CAST(CASE WHEN v0 IS NOT NULL THEN 0 WHEN v1 IS NOT NULL THEN 1 WHEN v2 IS NOT NULL THEN 2 WHEN v3 IS NOT NULL THEN 3 END AS INTEGER) AS steps
+FROM j
+"""
+
+TOP_POVERTY_PER_YEAR_SQL = f"""
+WITH p AS ({_PANEL_SQL}),
+r AS (SELECT year, country_code, poverty_ratio, poverty_data_year,
+        row_number() OVER (PARTITION BY year ORDER BY poverty_ratio DESC, country_code ASC) AS rank
+      FROM p WHERE poverty_ratio IS NOT NULL)
+SELECT year, CAST(rank AS INTEGER) AS rank, country_code, poverty_ratio, poverty_data_year FROM r WHERE rank <= 10
+"""
+
+POVERTY_RANK_WITHIN_REGION_SQL = f"""
+WITH p AS ({_PANEL_SQL}),
+r AS (
+  SELECT p.country_code, p.year, coalesce(g.region, 'UNKNOWN') AS region, p.poverty_ratio
+  FROM p LEFT JOIN ({_REGIONS_SQL}) g ON g.code = p.country_code
+  WHERE p.poverty_ratio IS NOT NULL
+)
+SELECT country_code, year, region,
+  rank() OVER (PARTITION BY region, year ORDER BY poverty_ratio DESC) AS rank,
+  count(*) OVER (PARTITION BY region, year) AS n_in_group,
+  CASE WHEN count(*) OVER (PARTITION BY region, year) = 1 THEN 0.0
+       ELSE (rank() OVER (PARTITION BY region, year ORDER BY poverty_ratio DESC) - 1)
+            / (count(*) OVER (PARTITION BY region, year) - 1) END AS pct_rank
+FROM r
+"""
+
+FOOD_VS_POVERTY_CORRELATION_SQL = f"""
+WITH p AS ({_PANEL_SQL})
+SELECT year, count(*) AS n_pairs,
+  CASE WHEN var_pop(fao_undernourishment_pct) > 0 AND var_pop(poverty_ratio) > 0
+       THEN corr(fao_undernourishment_pct, poverty_ratio) END AS pearson
+FROM p WHERE fao_undernourishment_pct IS NOT NULL AND poverty_ratio IS NOT NULL
+GROUP BY year HAVING count(*) >= 3
+"""
+
+PEER_POVERTY_GAP_SQL = f"""
+WITH p AS ({_PANEL_SQL})
+SELECT country_code, year, poverty_ratio - regional_poverty_avg AS gap_regional,
+  poverty_ratio - world_poverty_avg AS gap_world, poverty_ratio - regional_poverty_avg > 0 AS above_regional
+FROM p
+"""
+
+PANEL_COMPLETENESS_BY_YEAR_SQL = f"""
+WITH p AS ({_PANEL_SQL}),
+long AS (
+  UNPIVOT (SELECT year, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in PANEL_MEASURES)} FROM p)
+  ON {", ".join(PANEL_MEASURES)} INTO NAME column_name VALUE v
+)
+SELECT l.year, l.column_name, t.n AS n_rows, count(l.v) AS n_filled, count(l.v) / t.n AS share
+FROM long l JOIN (SELECT year, count(*) AS n FROM p GROUP BY year) t USING (year)
+GROUP BY l.year, l.column_name, t.n
+"""
+
+STALENESS_REPORT_SQL = f"""
+WITH p AS ({_PANEL_SQL}),
+l AS (SELECT country_code, arg_max({{'y': year, 'pd': poverty_data_year, 'sd': stunting_data_year}}, year) AS r FROM p GROUP BY country_code)
+SELECT country_code, r.y AS year, r.y - r.pd AS poverty_age, r.y - r.sd AS stunting_age,
+  (r.pd IS NULL OR r.sd IS NULL OR r.y - r.pd > 5 OR r.y - r.sd > 5) AS stale
+FROM l
+"""
+
+PANEL_FOR_YEAR_SQL = f"SELECT * FROM ({_PANEL_SQL}) WHERE year = 2020"
+
+PANEL_FOR_ECONOMIES_SQL = f"""
+SELECT * FROM ({_PANEL_SQL})
+WHERE country_code = 'ETH' OR country_code IN (SELECT area_code FROM areas WHERE country_code = 'ETH')
+"""
+
+PANEL_AS_OF_SQL = _panel_sql_as_of(DEFAULT_PANEL_AS_OF)
+
+
+def _diff_sql(t1: str, t2: str) -> str:
+    def long(sql: str, name: str) -> str:
+        names = ", ".join(f"'{c}'" for c in PANEL_MEASURES)
+        values = ", ".join(f"CAST({c} AS DOUBLE)" for c in PANEL_MEASURES)
+        return f"""(SELECT country_code, year, unnest([{names}]) AS column_name, unnest([{values}]) AS {name}
+        FROM ({sql}))"""
+
+    return f"""
+SELECT coalesce(a.country_code, b.country_code) AS country_code, coalesce(a.year, b.year) AS year,
+  coalesce(a.column_name, b.column_name) AS column_name, a.old_value, b.new_value
+FROM {long(_panel_sql_as_of(t1), "old_value")} a
+FULL OUTER JOIN {long(_panel_sql_as_of(t2), "new_value")} b
+  ON a.country_code = b.country_code AND a.year = b.year AND a.column_name = b.column_name
+WHERE a.old_value IS DISTINCT FROM b.new_value
+"""
+
+
+PANEL_DIFF_BETWEEN_DATES_SQL = _diff_sql(DEFAULT_T1, DEFAULT_T2)
+
+ROWS_DROPPED_BY_SPINE_SQL = f"""
+WITH spine AS (SELECT country_code, year FROM ({_INDICATOR_SQL})),
+food AS ({_FOOD_SQL}),
+sv AS ({_SURVEY_SQL}),
+fd AS (SELECT f.country_code, f.year FROM food f ANTI JOIN spine s ON s.country_code = f.country_code AND s.year = f.year),
+sd AS (
+  SELECT v.country_code,
+    CASE WHEN regexp_full_match(left(v.report_year, 4), '[0-9]{{4}}') THEN CAST(left(v.report_year, 4) AS BIGINT) END AS y
+  FROM sv v
+  WHERE NOT EXISTS (SELECT 1 FROM spine s WHERE s.country_code = v.country_code AND CAST(s.year AS VARCHAR) = left(v.report_year, 4))
+)
+SELECT 'food' AS source, country_code, count(*) AS n_rows, min(year) AS min_year, max(year) AS max_year FROM fd GROUP BY country_code
+UNION ALL
+SELECT 'survey', country_code, count(*), min(y), max(y) FROM sd GROUP BY country_code
+"""

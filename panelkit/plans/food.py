@@ -261,3 +261,26 @@ SELECT item, count(*) AS n_rows, count(DISTINCT country_code) AS n_areas, count(
   min(end_year) AS min_end_year, max(end_year) AS max_end_year
 FROM r WHERE end_year IS NOT NULL GROUP BY item
 """
+
+UNMAPPED_FOOD_AREAS_SQL = rf"""
+WITH labels AS ({AREA_LABELS_SQL}),
+counts AS (SELECT area, count(*) AS n_rows FROM food_rows GROUP BY area),
+near AS (
+  SELECT upper(regexp_replace(regexp_replace(area, '^\s+|\s+$', '', 'g'), ' {{2,}}', ' ', 'g')) AS norm,
+    CASE WHEN count(DISTINCT country_code) = 1 THEN max(country_code) END AS near_code
+  FROM labels GROUP BY 1
+)
+SELECT c.area, c.n_rows, n.near_code
+FROM counts c
+LEFT JOIN near n ON n.norm = upper(regexp_replace(regexp_replace(c.area, '^\s+|\s+$', '', 'g'), ' {{2,}}', ' ', 'g'))
+WHERE c.area NOT IN (SELECT area FROM labels)
+"""
+
+FOOD_VALUES_LOST_IN_CAST_SQL = f"""
+WITH f AS ({BUILD_FOOD_TABLE_SQL}),
+long AS (
+  UNPIVOT f ON {", ".join(DEFAULT_CONFIG.food_columns)} INTO NAME item VALUE value_text
+)
+SELECT country_code, year, item, value_text FROM long
+WHERE value_text IS NOT NULL AND TRY_CAST(value_text AS DOUBLE) IS NULL
+"""

@@ -324,3 +324,52 @@ SELECT country_code, year,
 FROM wide
 WINDOW w AS (PARTITION BY country_code ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+_DATA_YEARS = ",\n  ".join(
+    f"last_value(CASE WHEN {m} IS NOT NULL THEN year END IGNORE NULLS) OVER w AS {m}" for m in DEFAULT_CONFIG.metric_names
+)
+
+METRIC_DATA_YEARS_SQL = f"""
+WITH wide AS ({INDICATOR_WIDE_TABLE_SQL}),
+y AS (
+  SELECT country_code, year,
+  {_DATA_YEARS}
+  FROM wide
+  WINDOW w AS (PARTITION BY country_code ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+long AS (
+  SELECT country_code, year,
+    unnest([{", ".join(f"'{m}'" for m in DEFAULT_CONFIG.metric_names)}]) AS metric,
+    unnest([{", ".join(DEFAULT_CONFIG.metric_names)}]) AS data_year
+  FROM y
+)
+SELECT country_code, year, metric, CAST(data_year AS BIGINT) AS data_year, CAST(year - data_year AS BIGINT) AS age_years FROM long
+"""
+
+BENCHMARK_FILL_PROVENANCE_SQL = f"""
+WITH cells AS ({CURRENT_YEARLY_CELLS_SQL}),
+yrs AS (
+  SELECT DISTINCT year FROM cells
+  WHERE series = 'SI.POV.DDAY' AND year BETWEEN 2010 AND 2024
+    AND economy IN ({", ".join(f"'{c}'" for c in DEFAULT_CONFIG.benchmark_codes)})
+),
+b AS (SELECT unnest([{", ".join(f"'{c}'" for c in DEFAULT_CONFIG.benchmark_codes)}]) AS benchmark),
+g AS (
+  SELECT b.benchmark, yrs.year, c.value
+  FROM b CROSS JOIN yrs
+  LEFT JOIN cells c ON c.series = 'SI.POV.DDAY' AND c.economy = b.benchmark AND c.year = yrs.year
+),
+s AS (
+  SELECT benchmark, year, value,
+    last_value(CASE WHEN value IS NOT NULL THEN year END IGNORE NULLS)
+      OVER (PARTITION BY benchmark ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fwd,
+    first_value(CASE WHEN value IS NOT NULL THEN year END IGNORE NULLS)
+      OVER (PARTITION BY benchmark ORDER BY year ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS bwd
+  FROM g
+)
+SELECT s.benchmark, s.year, coalesce(s.fwd, s.bwd) AS source_year,
+  CASE WHEN s.value IS NOT NULL THEN 'observed' WHEN s.fwd IS NOT NULL THEN 'forward'
+       WHEN s.bwd IS NOT NULL THEN 'backward' ELSE 'none' END AS kind,
+  src.value
+FROM s LEFT JOIN g src ON src.benchmark = s.benchmark AND src.year = coalesce(s.fwd, s.bwd)
+"""

@@ -299,3 +299,13 @@ WINDOW w AS (PARTITION BY agg.country_code ORDER BY agg.year ROWS BETWEEN UNBOUN
 
 
 BUILD_PANEL_SQL = _panel_sql()
+
+
+def panel_sql_as_of(as_of: str) -> str:
+    """The panel SQL with indicator deliveries and survey responses limited
+    to those fetched at or before ``as_of`` (UTC)."""
+    cut = f"TIMESTAMPTZ '{as_of}+00'"
+    return (
+        BUILD_PANEL_SQL.replace("FROM indicator_obs", f"FROM (SELECT * FROM indicator_obs WHERE fetched_at <= {cut})")
+        .replace("FROM survey_responses", f"FROM (SELECT * FROM survey_responses WHERE fetched_at <= {cut})")
+    )

@@ -268,3 +268,113 @@ FROM ({BUILD_SURVEY_TABLE_SQL})
 WHERE report_year IS NOT NULL
 GROUP BY country_code, left(report_year, 4)
 """
+
+INGEST_SURVEY_RECORDS_SQL = f"""
+SELECT request_key, fetched_at,
+  CASE WHEN json_type(e, '$.location_code') = 'VARCHAR' THEN e->>'$.location_code' END AS location_code,
+  CASE WHEN json_type(e, '$.location_name') = 'VARCHAR' THEN e->>'$.location_name' END AS location_name,
+  CASE WHEN json_type(e, '$.admin_level') IN ('UBIGINT', 'BIGINT') THEN CAST(e->>'$.admin_level' AS BIGINT) END AS admin_level,
+  CASE WHEN json_type(e, '$.admin1_code') = 'VARCHAR' THEN e->>'$.admin1_code' END AS admin1_code,
+  CASE WHEN json_type(e, '$.admin1_name') = 'VARCHAR' THEN e->>'$.admin1_name' END AS admin1_name,
+  CASE WHEN json_type(e, '$.mpi') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(e->>'$.mpi' AS DOUBLE) END AS mpi,
+  CASE WHEN json_type(e, '$.headcount_ratio') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(e->>'$.headcount_ratio' AS DOUBLE) END AS headcount_ratio,
+  CASE WHEN json_type(e, '$.intensity_of_deprivation') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(e->>'$.intensity_of_deprivation' AS DOUBLE) END AS intensity_of_deprivation,
+  CASE WHEN json_type(e, '$.vulnerable_to_poverty') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(e->>'$.vulnerable_to_poverty' AS DOUBLE) END AS vulnerable_to_poverty,
+  CASE WHEN json_type(e, '$.in_severe_poverty') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(e->>'$.in_severe_poverty' AS DOUBLE) END AS in_severe_poverty,
+  CASE WHEN json_type(e, '$.reference_period_start') = 'VARCHAR' THEN e->>'$.reference_period_start' END AS reference_period_start,
+  CASE WHEN json_type(e, '$.reference_period_end') = 'VARCHAR' THEN e->>'$.reference_period_end' END AS reference_period_end
+FROM ({SURVEY_RECORDS_SQL})
+"""
+
+SURVEY_NATIONAL_VS_SUBNATIONAL_SQL = f"""
+WITH r AS ({INGEST_SURVEY_RECORDS_SQL}),
+g AS (
+  SELECT location_code, left(reference_period_start, 4) AS period_year,
+    max(CASE WHEN admin_level = 0 THEN headcount_ratio END) AS national_headcount,
+    max(CASE WHEN admin_level = 1 THEN headcount_ratio END) AS max_subnational_headcount,
+    count(DISTINCT CASE WHEN admin_level = 1 THEN admin1_code END) AS n_subnational
+  FROM r WHERE reference_period_start IS NOT NULL
+  GROUP BY location_code, left(reference_period_start, 4)
+)
+SELECT *, coalesce(national_headcount IS NOT NULL AND max_subnational_headcount IS NOT NULL
+                   AND max_subnational_headcount > national_headcount, false) AS mixed
+FROM g
+"""
+
+SURVEY_PERIOD_ANOMALIES_SQL = f"""
+WITH r AS ({INGEST_SURVEY_RECORDS_SQL})
+SELECT request_key, fetched_at, location_code, reference_period_start,
+  CASE WHEN reference_period_start IS NULL THEN 'missing'
+       WHEN NOT regexp_full_match(left(reference_period_start, 4), '[0-9]{{4}}') THEN 'no_year'
+       ELSE 'format' END AS issue
+FROM r
+WHERE reference_period_start IS NULL
+   OR NOT regexp_full_match(reference_period_start, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+"""
+
+MPI_LATEST_PER_LOCATION_SQL = f"""
+WITH acc AS (
+  SELECT * FROM survey_responses
+  WHERE status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body::JSON) END) = 'OBJECT'
+),
+latest AS (
+  SELECT request_key, arg_max(body, fetched_at) AS body FROM acc GROUP BY request_key
+),
+r AS (
+  SELECT request_key,
+    unnest(CASE WHEN json_type(body::JSON, '$.data') = 'ARRAY' THEN from_json(json_extract(body, '$.data'), '["json"]') END) AS e
+  FROM latest
+),
+t AS (
+  SELECT request_key, CAST(left(e->>'$.reference_period_start', 4) AS BIGINT) AS period_year,
+    TRY_CAST(e->>'$.mpi' AS DOUBLE) AS mpi, TRY_CAST(e->>'$.headcount_ratio' AS DOUBLE) AS headcount_ratio,
+    TRY_CAST(e->>'$.intensity_of_deprivation' AS DOUBLE) AS intensity_of_deprivation
+  FROM r
+  WHERE TRY_CAST(e->>'$.admin_level' AS BIGINT) = 0
+    AND regexp_full_match(left(e->>'$.reference_period_start', 4), '[0-9]{{4}}')
+)
+SELECT request_key, period_year, max(mpi) AS mpi, max(headcount_ratio) AS headcount_ratio,
+  max(intensity_of_deprivation) AS intensity_of_deprivation
+FROM t WHERE (request_key, period_year) IN (SELECT request_key, max(period_year) FROM t GROUP BY request_key)
+GROUP BY request_key, period_year
+"""
+
+SURVEY_FETCH_STATUS_SUMMARY_SQL = """
+WITH r AS (
+  SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS d, status,
+    coalesce(status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body::JSON) END) = 'OBJECT', false) AS acc,
+    body
+  FROM survey_responses
+),
+k AS (
+  SELECT d - CAST((dayofweek(d) + 6) % 7 AS INTEGER) AS week_start, status, acc,
+    acc AND coalesce(CASE WHEN acc AND json_type(body::JSON, '$.data') = 'ARRAY' THEN json_array_length(body::JSON, '$.data') END, 0) > 0 AS ok
+  FROM r
+)
+SELECT week_start, count(*) AS n_responses,
+  CAST(sum(CASE WHEN ok THEN 1 ELSE 0 END) AS BIGINT) AS n_ok,
+  CAST(sum(CASE WHEN acc AND NOT ok THEN 1 ELSE 0 END) AS BIGINT) AS n_empty,
+  CAST(sum(CASE WHEN coalesce(status = 200, false) AND NOT acc THEN 1 ELSE 0 END) AS BIGINT) AS n_bad_body,
+  CAST(sum(CASE WHEN NOT coalesce(status = 200, false) THEN 1 ELSE 0 END) AS BIGINT) AS n_error
+FROM k GROUP BY week_start
+"""
+
+UPSERT_SURVEY_RECORDS_SQL = """
+WITH acc AS (
+  SELECT * FROM survey_responses
+  WHERE status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body::JSON) END) = 'OBJECT'
+    AND json_type(body::JSON, '$.data') = 'ARRAY' AND json_array_length(body::JSON, '$.data') > 0
+),
+latest AS (SELECT request_key, max(fetched_at) AS fetched_at FROM acc GROUP BY request_key),
+one AS (
+  SELECT a.request_key, a.fetched_at, any_value(a.body) AS body
+  FROM acc a JOIN latest l USING (request_key, fetched_at) GROUP BY a.request_key, a.fetched_at
+),
+r AS (SELECT request_key, fetched_at, unnest(from_json(json_extract(body, '$.data'), '["json"]')) AS e FROM one)
+SELECT request_key, fetched_at, e->>'$.location_code' AS country_code,
+  TRY_CAST(e->>'$.mpi' AS DOUBLE) AS mpi_score,
+  TRY_CAST(e->>'$.headcount_ratio' AS DOUBLE) AS poverty_headcount_pct,
+  TRY_CAST(e->>'$.intensity_of_deprivation' AS DOUBLE) AS deprivation_intensity,
+  e->>'$.reference_period_start' AS report_year
+FROM r
+"""

@@ -26,13 +26,13 @@ def _norm_value(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits)
+        return float(f"{v:.{digits}g}")
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
-        return v.isoformat()
+        return v.isoformat().removesuffix("T00:00:00")
     if hasattr(v, "isoformat"):
-        return v.isoformat()
+        return v.isoformat().removesuffix("T00:00:00")
     if isinstance(v, (bool,)):
         return bool(v)
     if hasattr(v, "item"):
@@ -47,9 +47,10 @@ def rows_of(df: pd.DataFrame, cols: list[str], digits: int) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 9) -> None:
+def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 10) -> None:
     """The Spark frame and the SQL result hold the same rows (as multisets),
-    comparing columns by name and floats to ``digits`` decimals."""
+    comparing columns by name and floats to ``digits`` significant digits
+    (sums may add in a different order)."""
     left = spark_df.toPandas()
     right = duckdb_frame(sql, folder)
     cols = list(left.columns)
