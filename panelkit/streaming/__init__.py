@@ -1 +1 @@
-"""Structured Streaming jobs over the landed feeds."""
+"""Structured Streaming jobs over the landed feeds (see :mod:`panelkit.streaming.jobs`)."""
