@@ -64,24 +64,56 @@ def wide_cells(obs: DataFrame, series: list[tuple[str, str]], years: tuple[int,
     return wide.withColumnRenamed("economy", "country_code")
 
 
+def _bench_from_wide(wide: DataFrame, config: PanelConfig, rounded: bool = True) -> DataFrame:
+    """Per-year benchmark table from wide (economy, year) rows that carry the
+    ``__bench`` and ``__has_pov`` flags."""
+    rows = wide.filter(F.col("__bench") & F.col("__has_pov")).select("economy", "year", F.col("poverty_ratio").alias("v"))
+    bench = rows.groupBy("year").agg(
+        *[F.max(F.when(F.col("economy") == code, F.col("v"))).alias(col) for code, col in config.benchmarks]
+    )
+    bench = _strict_year_check(bench, None, "benchmark")
+    cols = config.benchmark_columns
+    # One row per year of a bounded range: the un-partitioned fill window
+    # runs on a tiny input.
+    bench = fill_backward(fill_forward(bench, cols, []), cols, [])
+    if rounded:
+        bench = bench.select("year", *[round_half_even(c, config.staged_digits).alias(c) for c in cols])
+    return bench
+
+
+def _flagged_wide(obs: DataFrame, config: PanelConfig) -> DataFrame:
+    """Current default-series cells per (economy, year), for every economy,
+    with two flags: the economy is a poverty benchmark, and the row holds a
+    poverty cell (so the benchmark years are exactly those with a cell)."""
+    sel = obs.filter(F.col("series").isin(config.series_ids) & F.col("economy").isNotNull())
+    sel = _selected_years(sel, config)
+    aggs = []
+    for sid, name in config.series:
+        hit = F.col("series") == F.lit(sid)
+        aggs.append(F.max_by(F.when(hit, F.col("value")), F.when(hit, F.col("fetched_at"))).alias(name))
+    return sel.groupBy("economy", "year").agg(
+        *aggs,
+        F.max(F.col("economy").isin(config.benchmark_codes)).alias("__bench"),
+        F.max(F.col("series") == F.lit(config.benchmark_series)).alias("__has_pov"),
+    )
+
+
 def benchmark_frame(obs: DataFrame, config: PanelConfig = DEFAULT_CONFIG, rounded: bool = True) -> DataFrame:
     """Per-year poverty benchmark table, filled forward then backward.
 
     One row per year of the range holding a current benchmark cell (NULL
-    values included). The table has at most one row per year, so its
-    un-partitioned fill window runs on a bounded input.
+    values included); each column filled forward, then backward.
     """
     sel = obs.filter(
         (F.col("series") == config.benchmark_series) & F.col("economy").isin(config.benchmark_codes)
     )
     sel = _selected_years(sel, config)
-    bench = pivot_latest(sel, ["year"], "economy", "value", "fetched_at", list(config.benchmarks))
-    bench = _strict_year_check(bench, None, "benchmark")
-    cols = config.benchmark_columns
-    bench = fill_backward(fill_forward(bench, cols, []), cols, [])
-    if rounded:
-        bench = bench.select("year", *[round_half_even(c, config.staged_digits).alias(c) for c in cols])
-    return bench
+    wide = sel.groupBy("economy", "year").agg(
+        F.max_by("value", "fetched_at").alias("poverty_ratio"),
+        F.lit(True).alias("__bench"),
+        F.lit(True).alias("__has_pov"),
+    )
+    return _bench_from_wide(wide, config, rounded)
 
 
 def indicator_frame(obs: DataFrame, focus: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -89,9 +121,11 @@ def indicator_frame(obs: DataFrame, focus: DataFrame, config: PanelConfig = DEFA
 
     ``focus`` is a one-column frame ``code`` of focus economies.
     """
-    sel = obs.filter(F.col("series").isin(config.series_ids))
-    sel = _selected_years(sel, config)
-    wide = pivot_latest(sel, ["economy", "year"], "series", "value", "fetched_at", list(config.series))
+    # The spine and the benchmark table both come from this one reduction.
+    # Spark would plan it twice (two full scans of the raw feed), so it is
+    # checkpointed once to the shared checkpoint folder; the reduced table
+    # is far smaller than the feed it replaces.
+    wide = _flagged_wide(obs, config).checkpoint()
     # The guard must be a real column of the right side: a literal would be
     # constant-folded through the join and let the check run on rows the
     # join discards.
@@ -102,7 +136,7 @@ def indicator_frame(obs: DataFrame, focus: DataFrame, config: PanelConfig = DEFA
     spine = spine.select(
         "country_code", "year", *[round_half_even(m, config.staged_digits).alias(m) for m in config.metric_names]
     )
-    out = attach_benchmarks(spine, benchmark_frame(obs, config))
+    out = attach_benchmarks(spine, _bench_from_wide(wide, config))
     return out.select("country_code", "year", *config.metric_names, *config.benchmark_columns)
 
 
