@@ -1,8 +1,10 @@
 """The panel's three left outer equi-joins.
 
 Only sides with a proven size bound are broadcast: the per-year benchmark
-table has at most one row per year of the configured range. Everything else
-is left to Spark's size-checked join selection (broadcast below
+table has at most one row per year of the configured range by construction,
+and code lists are broadcast only after :func:`broadcast_if_small` has
+counted them under a row bound. Everything else is left to Spark's
+size-checked join selection (broadcast below
 ``spark.sql.autoBroadcastJoinThreshold``, sort-merge join above it, with
 AQE re-planning and skew splitting at run time).
 """
@@ -15,6 +17,21 @@ from pyspark.sql import functions as F
 from panelkit.functions import year_text_key
 
 
+LOOKUP_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The check is a bounded probe (``limit(max_rows + 1).count()``), cheap on
+    a code list. A larger side is returned unmarked, so Spark plans a
+    sort-merge join (or broadcasts it anyway if its statistics are small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def attach_benchmarks(panel: DataFrame, bench: DataFrame, time: str = "year") -> DataFrame:
     """Many-to-one join of the per-year benchmark row onto each panel row.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelkit.config import DEFAULT_CONFIG, POPULATION_SERIES, POVERTY_SERIES, PanelConfig
 from panelkit.functions import is_yearly_time, try_year_from_prefixed, year_prefix, year_text_key
 from panelkit.operators.cells import current_cells, yearly_cells
+from panelkit.operators.joins import LOOKUP_MAX_ROWS, broadcast_if_small
 from panelkit.operators.reshape import pivot_latest
 from panelkit.operators.stats import rank_desc, top_k
 from panelkit.plans.panel import PANEL_MEASURES, lazy_panel
@@ -40,7 +41,7 @@ def yoy_change(spark: SparkSession, folder: str) -> DataFrame:
     year of the same catalogued series."""
     f = Feeds(spark, folder)
     ids = f.catalogue.select(F.col("series_id").alias("series"))
-    obs = f.observations.filter(is_yearly_time("time")).join(F.broadcast(ids), "series", "left_semi")
+    obs = f.observations.filter(is_yearly_time("time")).join(broadcast_if_small(ids), "series", "left_semi")
     cells = yearly_cells(current_cells(obs)).filter(F.col("value").isNotNull())
     w = Window.partitionBy("series", "economy").orderBy("year")
     out = cells.select(
@@ -71,11 +72,10 @@ def poverty_trend_slope(spark: SparkSession, folder: str, config: PanelConfig =
 def region_weighted_poverty_frame(obs: DataFrame, countries: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     vals = _yearly_values(obs, [(POVERTY_SERIES, "pov"), (POPULATION_SERIES, "pop")], (config.first_year, config.last_year))
     vals = vals.filter(F.col("pov").isNotNull() & F.col("pop").isNotNull())
-    # Countries are a fixed code list: broadcast.
     members = countries.filter(~F.col("is_aggregate") & F.col("region").isNotNull()).select(
         F.col("code").alias("economy"), "region"
     )
-    m = vals.join(F.broadcast(members), "economy", "inner")
+    m = vals.join(broadcast_if_small(members), "economy", "inner")
     return m.groupBy("region", "year").agg(
         F.count(F.lit(1)).alias("n_members"),
         F.sum("pop").alias("population"),
@@ -138,8 +138,8 @@ def ancestor_fallback_fill(spark: SparkSession, folder: str, config: PanelConfig
     """Poverty per economy and year, falling back up the hierarchy
     (area -> country -> regional aggregate -> world) when missing.
 
-    Ancestors are always entries of the fixed countries list, so their
-    values form a table bounded by countries x years and are broadcast;
+    Ancestors are always entries of the countries list, so their values
+    form a table bounded by countries x years, broadcast after a size check;
     the economies side grows with the data and joins its own values by key.
     """
     f = Feeds(spark, folder)
@@ -160,20 +160,26 @@ def ancestor_fallback_fill(spark: SparkSession, folder: str, config: PanelConfig
     )
     c_nonagg = f.countries.filter(~F.col("is_aggregate")).select(F.col("code").alias("economy"))
     area_rows = f.areas.select(F.col("area_code").alias("economy"), F.col("country_code").alias("p1"))
-    country_rows = c_nonagg.join(F.broadcast(cinfo.select(F.col("code").alias("economy"), F.col("p").alias("p1"))), "economy", "left")
+    country_rows = c_nonagg.join(broadcast_if_small(cinfo.select(F.col("code").alias("economy"), F.col("p").alias("p1"))), "economy", "left")
     econ = area_rows.unionByName(country_rows)
     # Walk up to three more levels through the fixed countries list.
-    up = cinfo.select(F.col("code").alias("__c"), F.col("p").alias("__p"))
+    up = broadcast_if_small(cinfo.select(F.col("code").alias("__c"), F.col("p").alias("__p")))
     for i in (2, 3):
-        econ = econ.join(F.broadcast(up), F.col(f"p{i - 1}") == F.col("__c"), "left").drop("__c").withColumnRenamed("__p", f"p{i}")
+        econ = econ.join(up, F.col(f"p{i - 1}") == F.col("__c"), "left").drop("__c").withColumnRenamed("__p", f"p{i}")
     # A code missing from the countries list has no parent: the chain ends.
     years = F.explode(F.sequence(F.lit(config.first_year).cast("long"), F.lit(config.last_year).cast("long")))
     grid = econ.select("economy", "p1", "p2", "p3", years.alias("year"))
     grid = grid.join(v.select("economy", "year", F.col("v").alias("v0")), ["economy", "year"], "left")
-    anc = v.join(F.broadcast(countries.select(F.col("code").alias("economy"))), "economy", "left_semi")
+    codes = countries.select(F.col("code").alias("economy"))
+    anc = v.join(broadcast_if_small(codes), "economy", "left_semi")
+    # The ancestors' values have at most one row per country and year: the
+    # bound follows from the (counted) countries list, without computing them.
+    n_years = config.last_year - config.first_year + 1
+    if codes.limit(LOOKUP_MAX_ROWS + 1).count() * n_years <= LOOKUP_MAX_ROWS:
+        anc = F.broadcast(anc)
     for i in (1, 2, 3):
         a = anc.select(F.col("economy").alias(f"p{i}"), "year", F.col("v").alias(f"v{i}"))
-        grid = grid.join(F.broadcast(a), [f"p{i}", "year"], "left")
+        grid = grid.join(a, [f"p{i}", "year"], "left")
     value = F.coalesce(F.col("v0"), F.col("v1"), F.col("v2"), F.col("v3"))
     source = (
         F.when(F.col("v0").isNotNull(), F.col("economy"))
@@ -199,7 +205,7 @@ def approx_indicator_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     indicator per year across economies (rank error well under 1%)."""
     f = Feeds(spark, folder)
     ids = f.catalogue.select(F.col("series_id").alias("series"))
-    obs = f.observations.filter(is_yearly_time("time")).join(F.broadcast(ids), "series", "left_semi")
+    obs = f.observations.filter(is_yearly_time("time")).join(broadcast_if_small(ids), "series", "left_semi")
     cells = yearly_cells(current_cells(obs)).filter(F.col("value").isNotNull())
     out = cells.groupBy("series", "year").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("value", [0.1, 0.5, 0.9], 10000).alias("q")

@@ -22,7 +22,7 @@ from panelkit.functions import (
     try_year_from_prefixed,
 )
 from panelkit.operators.fill import carried, fill_backward, fill_forward, last_observed_period
-from panelkit.operators.joins import attach_benchmarks
+from panelkit.operators.joins import attach_benchmarks, broadcast_if_small
 from panelkit.operators.reshape import pivot_latest
 from panelkit.sources.tables import Feeds, focus_economies
 
@@ -182,8 +182,7 @@ def indicator_long_table(spark: SparkSession, folder: str) -> DataFrame:
     feeds = Feeds(spark, folder)
     cat = feeds.catalogue.select(F.col("series_id").alias("series"), F.col("metric_name"))
     obs = feeds.observations.filter(F.col("time").rlike(r"^YR[0-9]{4}$"))
-    # The catalogue is a fixed code list (hundreds of rows): broadcast.
-    obs = obs.join(F.broadcast(cat), "series", "inner")
+    obs = obs.join(broadcast_if_small(cat), "series", "inner")
     cells = obs.groupBy("series", "economy", "time", "metric_name").agg(F.max_by("value", "fetched_at").alias("value"))
     return cells.select(
         F.col("economy").alias("country_code"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions import nan_to_null
+from panelkit.operators.joins import broadcast_if_small
 
 TABLE_NAMES = (
     "countries",
@@ -97,8 +98,8 @@ def economy_directory(countries: DataFrame, areas: DataFrame) -> DataFrame:
     Columns: code, country_name (countries.name), area_name, region (the
     country's region, or the region of an area's country), parent_country
     (an area's country), is_aggregate, is_area.
-    The countries list is a fixed code list, so it is broadcast into the
-    area lookup; the areas side grows with the data and is never broadcast.
+    The countries list is a code list, broadcast into the area lookup after
+    a size check; the areas side grows with the data and is never broadcast.
     """
     c = countries.select(
         F.col("code"),
@@ -110,7 +111,7 @@ def economy_directory(countries: DataFrame, areas: DataFrame) -> DataFrame:
         F.lit(False).alias("is_area"),
     )
     parent = countries.select(F.col("code").alias("country_code"), F.col("region").alias("parent_region"))
-    a = areas.join(F.broadcast(parent), "country_code", "left").select(
+    a = areas.join(broadcast_if_small(parent), "country_code", "left").select(
         F.col("area_code").alias("code"),
         F.lit(None).cast("string").alias("country_name"),
         F.col("area_name"),
