@@ -9,6 +9,7 @@ from panelkit.functions.scalars import (
     round_half_even,
     safe_double,
     sanitize_name,
+    strict_cast,
     to_millions,
     try_year_from_prefixed,
     try_year_from_range_end,
@@ -28,6 +29,7 @@ __all__ = [
     "round_half_even",
     "safe_double",
     "sanitize_name",
+    "strict_cast",
     "to_millions",
     "try_year_from_prefixed",
     "try_year_from_range_end",

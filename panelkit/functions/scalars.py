@@ -76,6 +76,11 @@ def safe_double(c) -> Column:
     return _col(c).try_cast("double")
 
 
+def strict_cast(c, type_name: str) -> Column:
+    """Cast that fails the job on malformed input (ANSI casts)."""
+    return _col(c).cast(type_name)
+
+
 def round_half_away(c, digits: int) -> Column:
     """Round to ``digits`` decimals with ties away from zero, scaling in binary
     first: round(x * 10^d) / 10^d."""

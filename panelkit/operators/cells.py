@@ -56,30 +56,36 @@ def deliveries(obs: DataFrame) -> DataFrame:
     return obs.groupBy(*CELL_KEYS, "fetched_at").agg(F.max("value").alias("value"))
 
 
-def revision_deltas(obs: DataFrame) -> DataFrame:
-    """Every delivery after a cell's first, beside the previous one.
+def delivery_pairs(obs: DataFrame) -> DataFrame:
+    """Every delivery of every cell beside the previous one (NULL for the
+    cell's first delivery), with the revision ``kind`` and ``change``.
 
     kind: 'added' (NULL to value), 'removed' (value to NULL), 'changed'
-    (values differ) or 'unchanged'; change = new - old when both exist.
-    The window is per cell, and a cell has at most one row per delivery
-    date, so no window partition grows with the data volume.
+    (values differ), 'unchanged', or NULL for a first delivery; change =
+    new - old when both exist. Copies are collapsed with map-side partial
+    aggregation first; the window is per cell, and a cell has at most one
+    row per delivery, so no window partition grows with the data volume.
     """
     d = deliveries(obs)
     w = Window.partitionBy(*CELL_KEYS).orderBy("fetched_at")
-    old = F.lag("value").over(w)
-    prev_at = F.lag("fetched_at").over(w)
     out = d.select(
         *CELL_KEYS,
         "fetched_at",
-        prev_at.alias("previous_fetched_at"),
-        old.alias("old_value"),
+        F.lag("fetched_at").over(w).alias("previous_fetched_at"),
+        F.lag("value").over(w).alias("old_value"),
         F.col("value").alias("new_value"),
-    ).filter(F.col("previous_fetched_at").isNotNull())
+    )
     o, n = F.col("old_value"), F.col("new_value")
     kind = (
-        F.when(o.isNull() & n.isNotNull(), "added")
+        F.when(F.col("previous_fetched_at").isNull(), F.lit(None).cast("string"))
+        .when(o.isNull() & n.isNotNull(), "added")
         .when(o.isNotNull() & n.isNull(), "removed")
         .when(o.isNotNull() & n.isNotNull() & (o != n), "changed")
         .otherwise("unchanged")
     )
     return out.withColumn("kind", kind).withColumn("change", n - o)
+
+
+def revision_deltas(obs: DataFrame) -> DataFrame:
+    """Every delivery after a cell's first, beside the previous one."""
+    return delivery_pairs(obs).filter(F.col("previous_fetched_at").isNotNull())

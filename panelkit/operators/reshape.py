@@ -85,6 +85,12 @@ def unpivot(df: DataFrame, ids: list[str], cols: list[str], name_col: str, value
     return df.unpivot(ids, cols, name_col, value_col)
 
 
+def sort_by_period(df: DataFrame, time: str = "year") -> DataFrame:
+    """Sort ascending by period. Inside pipelines a window's own ordering
+    replaces this; use it only for presenting results."""
+    return df.orderBy(F.col(time).asc())
+
+
 def count_rows(df: DataFrame, stage: str) -> tuple[DataFrame, Observation]:
     """Attach a row counter that fills in when ``df`` is next computed."""
     obs = Observation(f"count_{stage}")

@@ -149,13 +149,21 @@ def food_item_coverage(spark: SparkSession, folder: str) -> DataFrame:
     rows = feeds.food_rows.select(
         "area", "item", try_year_from_range_end("year").alias("end_year"), missing_to_null("value", ("", "NA")).alias("v")
     ).filter(F.col("end_year").isNotNull())
-    rows = rows.join(area_labels(feeds.countries, feeds.areas), "area", "inner")
-    return rows.groupBy("item").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    # Reduce per (area label, item) before the label lookup: a label maps to
+    # at most one code, so the result is the same and the join input small.
+    per_area = rows.groupBy("area", "item").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("v").alias("nv"),
+        F.min("end_year").alias("lo"),
+        F.max("end_year").alias("hi"),
+    )
+    mapped = per_area.join(area_labels(feeds.countries, feeds.areas), "area", "inner")
+    return mapped.groupBy("item").agg(
+        F.sum("n").cast("long").alias("n_rows"),
         F.count_distinct("country_code").alias("n_areas"),
-        F.count("v").alias("n_values"),
-        F.min("end_year").alias("min_end_year"),
-        F.max("end_year").alias("max_end_year"),
+        F.sum("nv").cast("long").alias("n_values"),
+        F.min("lo").alias("min_end_year"),
+        F.max("hi").alias("max_end_year"),
     )
 
 

@@ -177,11 +177,11 @@ def latest_poverty_with_year(spark: SparkSession, folder: str, config: PanelConf
     )
 
 
-def indicator_long_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Current cells of catalogued series as (country_code, year, indicator, value)."""
-    feeds = Feeds(spark, folder)
-    cat = feeds.catalogue.select(F.col("series_id").alias("series"), F.col("metric_name"))
-    obs = feeds.observations.filter(F.col("time").rlike(r"^YR[0-9]{4}$"))
+def normalize_observations(obs: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Current yearly cells of catalogued series as (country_code, year,
+    indicator, value); the indicator is the series' metric name."""
+    cat = catalogue.select(F.col("series_id").alias("series"), F.col("metric_name"))
+    obs = obs.filter(F.col("time").rlike(r"^YR[0-9]{4}$"))
     obs = obs.join(broadcast_if_small(cat), "series", "inner")
     cells = obs.groupBy("series", "economy", "time", "metric_name").agg(F.max_by("value", "fetched_at").alias("value"))
     return cells.select(
@@ -192,6 +192,12 @@ def indicator_long_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def indicator_long_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Current cells of catalogued series as (country_code, year, indicator, value)."""
+    feeds = Feeds(spark, folder)
+    return normalize_observations(feeds.observations, feeds.catalogue)
+
+
 def indicator_wide_table(spark: SparkSession, folder: str, series: list[tuple[str, str]] | None = None) -> DataFrame:
     """Current cells of a series list pivoted strictly to one column per series,
     for every economy text and year."""

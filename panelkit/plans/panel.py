@@ -30,6 +30,7 @@ from panelkit.functions import (
     to_millions,
     year_text_key,
 )
+from panelkit.operators.columns import pick_peer_benchmark
 from panelkit.operators.fill import carried
 from panelkit.operators.reshape import union_batches
 
@@ -159,10 +160,7 @@ def panel_frame(
 
     region = carried(F.col("region"), by)
     name = F.coalesce(carried(F.col("name_c"), by), carried(F.col("name_a"), by), F.col("country_code"))
-    peer = None
-    for code, col in config.peer_benchmarks:
-        peer = F.when(region == code, F.col(col)) if peer is None else peer.when(region == code, F.col(col))
-    peer = F.col(config.default_peer_benchmark) if peer is None else peer.otherwise(F.col(config.default_peer_benchmark))
+    peer = pick_peer_benchmark(region, list(config.peer_benchmarks), config.default_peer_benchmark)
 
     out = collapsed.select(
         "country_code",

@@ -246,3 +246,13 @@ def test_top_k_is_total_and_bounded(spark):
     got = top_k(df, ["year"], [F.col("v").desc(), F.col("code").asc()], 5).orderBy("rank").collect()
     expected = sorted(rows, key=lambda r: (-r[2], r[1]))[:5]
     assert [(r.code, r.rank) for r in got] == [(c, i + 1) for i, (_, c, _) in enumerate(expected)]
+
+
+def test_csv_reader_keeps_latin1_quotes_and_order(spark, tmp_path_factory):
+    from panelkit.sources.csv_files import scan_csv
+
+    folder = tmp_path_factory.mktemp("csv")
+    text = 'Area,Value\n"Côte d\'Ivoire, Rep.",NA\n"say ""hi""",3\nBénin,\n'
+    (folder / "f.csv").write_bytes(text.encode("latin-1"))
+    got = scan_csv(spark, str(folder), ["Area", "Value"]).orderBy("file_order").collect()
+    assert [(r.Area, r.Value) for r in got] == [("Côte d'Ivoire, Rep.", None), ('say "hi"', "3"), ("Bénin", None)]
