@@ -134,6 +134,23 @@ def area_rollup_to_country(spark: SparkSession, folder: str) -> DataFrame:
     return roll.join(own, ["country_code", "year"], "left")
 
 
+def area_poverty_gap_to_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Each area's current poverty ratio minus its country's own, per year,
+    to find areas lagging behind their national figure."""
+    f = Feeds(spark, folder)
+    v = _yearly_values(f.observations, [(POVERTY_SERIES, "v")]).filter(F.col("v").isNotNull())
+    areas = f.areas.select(F.col("area_code").alias("economy"), "country_code")
+    a = v.join(areas, "economy", "inner").select(
+        F.col("economy").alias("area_code"), "country_code", "year", F.col("v").alias("area_poverty")
+    )
+    own = v.select(F.col("economy").alias("country_code"), "year", F.col("v").alias("country_poverty"))
+    out = a.join(own, ["country_code", "year"], "inner")
+    return out.select(
+        "area_code", "country_code", "year", "area_poverty", "country_poverty",
+        (F.col("area_poverty") - F.col("country_poverty")).alias("gap"),
+    )
+
+
 def ancestor_fallback_fill(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Poverty per economy and year, falling back up the hierarchy
     (area -> country -> regional aggregate -> world) when missing.
@@ -436,6 +453,16 @@ r AS (
 SELECT r.*, v.pov AS own_poverty FROM r LEFT JOIN v ON v.economy = r.country_code AND v.year = r.year
 """
 
+AREA_POVERTY_GAP_TO_COUNTRY_SQL = f"""
+WITH cells AS ({_CELLS_SQL}),
+v AS (SELECT economy, year, value FROM cells WHERE series = 'SI.POV.DDAY' AND value IS NOT NULL)
+SELECT a.area_code, a.country_code, va.year, va.value AS area_poverty, vc.value AS country_poverty,
+  va.value - vc.value AS gap
+FROM areas a
+JOIN v va ON va.economy = a.area_code
+JOIN v vc ON vc.economy = a.country_code AND vc.year = va.year
+"""
+
 ANCESTOR_FALLBACK_FILL_SQL = f"""
 WITH cells AS ({_CELLS_SQL}),
 v AS (SELECT economy, year, value FROM cells WHERE series = 'SI.POV.DDAY' AND value IS NOT NULL AND year BETWEEN 2010 AND 2024),

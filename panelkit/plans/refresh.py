@@ -10,6 +10,7 @@ when no record arrived, and the panel then uses that table.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from panelkit.plans.survey import (
 from panelkit.sources.store import TableStore, dataset_root
 from panelkit.sources.tables import Feeds, economy_directory, focus_economies
 
+LOG = logging.getLogger("panelkit.refresh")
+
 INDICATOR_TABLE = "indicator_table"
 FOOD_TABLE = "food_table"
 SURVEY_TABLE = "survey_table"
@@ -125,6 +128,8 @@ class Refresh:
         ind = self.stage_indicators()
         food = self.stage_food()
         survey = self.stage_survey()
+        for r in self.results:
+            LOG.info("stage %s: read %d rows, wrote %d, rejected %d", r.stage, r.rows_read, r.rows_written, r.rows_rejected)
         return self.publish_panel(ind.frame, food.frame, survey.frame)
 
     def counts(self) -> DataFrame:
