@@ -24,6 +24,7 @@ from panelkit.functions import (
 from panelkit.operators.fill import carried, fill_backward, fill_forward, last_observed_period
 from panelkit.operators.joins import attach_benchmarks, broadcast_if_small
 from panelkit.operators.reshape import pivot_latest
+from panelkit.sources.store import materialize
 from panelkit.sources.tables import Feeds, focus_economies
 
 
@@ -123,9 +124,9 @@ def indicator_frame(obs: DataFrame, focus: DataFrame, config: PanelConfig = DEFA
     """
     # The spine and the benchmark table both come from this one reduction.
     # Spark would plan it twice (two full scans of the raw feed), so it is
-    # checkpointed once to the shared checkpoint folder; the reduced table
-    # is far smaller than the feed it replaces.
-    wide = _flagged_wide(obs, config).checkpoint()
+    # written once to the shared folder; the reduced table is far smaller
+    # than the feed it replaces.
+    wide = materialize(_flagged_wide(obs, config), "indicator-cells")
     # The guard must be a real column of the right side: a literal would be
     # constant-folded through the join and let the check run on rows the
     # join discards.
