@@ -4,7 +4,8 @@ A plain ``mode("overwrite")`` write deletes the old files before the new
 ones exist, so a failure midway leaves nothing readable. Instead every
 write goes to a fresh version folder ``<root>/<name>/v=<version>``; only
 after Spark has committed it is a row appended to the manifest
-``<root>/_manifest``. Readers resolve a name to the newest version listed
+``<root>/_manifest/table_name=<name>`` (partitioned by table, so a lookup
+lists only that table's entries). Readers resolve a name to the newest version listed
 in the manifest, so they see either the previous complete version or the
 new complete one, never a partial table. Old versions stay readable and
 findable through the manifest.
@@ -34,6 +35,11 @@ MANIFEST_SCHEMA = StructType(
 )
 
 
+# Version of the on-disk layout (manifest partitioned by table); a new
+# layout starts in a fresh folder instead of mixing with an older one.
+STORE_LAYOUT = "layout2"
+
+
 def shared_root(spark: SparkSession, sub: str = "panelkit") -> str:
     """Folder for staged tables and stream checkpoints, under the cluster's
     shared ``spark.checkpoint.dir``."""
@@ -53,7 +59,7 @@ def dataset_root(spark: SparkSession, folder: str) -> str:
     import hashlib
 
     tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/{tag}"
+    return f"{shared_root(spark)}/{STORE_LAYOUT}/{tag}"
 
 
 def materialize(df: DataFrame, label: str = "frame") -> DataFrame:
@@ -134,17 +140,17 @@ class TableStore:
     def _commit(self, name: str, version: str, path: str, rows: int) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame([(name, version, path, rows, now)], MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        entry.coalesce(1).write.mode("append").partitionBy("table_name").parquet(self.manifest_path)
 
     def versions(self, name: str | None = None) -> DataFrame:
         """Committed versions, newest first."""
         try:
-            m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+            m = self.spark.read.parquet(self.manifest_path)
         except Exception:  # no manifest yet
             m = self.spark.createDataFrame([], MANIFEST_SCHEMA)
         if name is not None:
             m = m.filter(F.col("table_name") == name)
-        return m.orderBy(F.col("version").desc())
+        return m.select(*[f.name for f in MANIFEST_SCHEMA.fields]).orderBy(F.col("version").desc())
 
     def current(self, name: str) -> WriteResult | None:
         """The newest committed version of ``name`` (one manifest row)."""
