@@ -13,6 +13,11 @@ instead:
 * :func:`top_k` is a plain ``row_number() <= k`` window: Spark inserts a
   partial group limit before the shuffle, so each map task forwards at most
   k rows per group.
+
+Median and rank first measure the largest group (one small aggregate).
+When it is under ``max_group_rows`` the plain exact form is used (an exact
+percentile aggregate, a rank window), since one task can hold such a group;
+beyond that bound the bounded-memory form takes over.
 """
 
 from __future__ import annotations
@@ -21,12 +26,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, group: list[str], value: str, accuracy: int = 100_000, out: str = "median") -> DataFrame:
+MAX_GROUP_ROWS = 1_000_000
+
+
+def largest_group(df: DataFrame, group: list[str]) -> int:
+    """Row count of the largest group (0 for an empty frame)."""
+    row = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
+    return int(row[0] or 0)
+
+
+def exact_median(
+    df: DataFrame,
+    group: list[str],
+    value: str,
+    accuracy: int = 100_000,
+    out: str = "median",
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
     """Exact median of ``value`` per group (NULLs ignored; an even count
     averages the two middle values). Returns group columns, ``n`` and ``out``.
     """
     x = F.col(value)
     vals = df.select(*group, x.alias("__x")).filter(F.col("__x").isNotNull())
+    if largest_group(vals, group) <= max_group_rows:
+        return vals.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.median("__x").alias(out))
     delta = 3.0 / accuracy
     qs = [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)]
     sketch = vals.groupBy(*group).agg(
@@ -72,12 +95,24 @@ def exact_median(df: DataFrame, group: list[str], value: str, accuracy: int = 10
     return med
 
 
-def rank_desc(df: DataFrame, group: list[str], value: str, buckets: int = 64, accuracy: int = 10_000) -> DataFrame:
+def rank_desc(
+    df: DataFrame,
+    group: list[str],
+    value: str,
+    buckets: int = 64,
+    accuracy: int = 10_000,
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
     """Add ``rank`` (1 + rows of the group with a strictly greater value;
     ties share a rank) and ``n_in_group`` to every row with a non-NULL value.
     """
     x = F.col(value)
     rows = df.filter(x.isNotNull())
+    if largest_group(rows, group) <= max_group_rows:
+        w = Window.partitionBy(*group)
+        return rows.withColumn("rank", F.rank().over(w.orderBy(x.desc())).cast("long")).withColumn(
+            "n_in_group", F.count(F.lit(1)).over(w)
+        )
     qs = [i / buckets for i in range(1, buckets)]
     bounds = rows.groupBy(*group).agg(
         F.percentile_approx(value, qs, accuracy).alias("__bounds"), F.count(F.lit(1)).alias("n_in_group")

@@ -14,6 +14,7 @@ from panelkit.operators.joins import LOOKUP_MAX_ROWS, broadcast_if_small
 from panelkit.operators.reshape import pivot_latest
 from panelkit.operators.stats import rank_desc, top_k
 from panelkit.plans.panel import PANEL_MEASURES, lazy_panel
+from panelkit.sources.store import materialize
 from panelkit.sources.tables import Feeds, economy_directory
 
 DEFAULT_T1 = "2025-01-06 00:00:00"
@@ -248,7 +249,10 @@ def poverty_rank_within_region(spark: SparkSession, folder: str) -> DataFrame:
     p = lazy_panel(spark, folder).filter(F.col("poverty_ratio").isNotNull())
     regions = economy_directory(f.countries, f.areas).select(F.col("code").alias("country_code"), "region").distinct()
     p = p.join(regions, "country_code", "left").withColumn("region", F.coalesce(F.col("region"), F.lit("UNKNOWN")))
-    r = rank_desc(p.select("country_code", "year", "region", "poverty_ratio"), ["region", "year"], "poverty_ratio")
+    # The ranking measures its largest group before choosing a plan, so its
+    # input is written once instead of computing the panel twice.
+    ranked_input = materialize(p.select("country_code", "year", "region", "poverty_ratio"), "rank-input")
+    r = rank_desc(ranked_input, ["region", "year"], "poverty_ratio")
     pct = F.when(F.col("n_in_group") == 1, F.lit(0.0)).otherwise((F.col("rank") - 1) / (F.col("n_in_group") - 1))
     return r.select("country_code", "year", "region", "rank", "n_in_group", pct.alias("pct_rank"))
 
