@@ -44,13 +44,20 @@ def file_order() -> Column:
 
 
 def food_frame(food_rows: DataFrame, labels: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The staged food table as a lazy plan.
+    """The staged food table as a lazy plan (the picks of
+    :func:`food_groups`, mapped to codes).
 
     Columns: country_code, year, then one STRING column per configured item
     (every configured column is emitted, NULL when never observed). Keys
     whose items are all missing give no row. A malformed year on a row of a
     mapped area and configured item fails the job.
     """
+    return food_from_groups(food_groups(food_rows, config), labels, config)
+
+
+def food_groups(food_rows: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per (area label, end year): the first non-missing value text of each
+    configured item in file order (NULL end year kept for the year check)."""
     items = list(config.food_items)
     rows = food_rows.filter(F.col("item").isin([i for i, _ in items])).select(
         "area",
@@ -63,7 +70,13 @@ def food_frame(food_rows: DataFrame, labels: DataFrame, config: PanelConfig = DE
     for item, name in items:
         hit = (F.col("item") == item) & F.col("v").isNotNull()
         aggs.append(F.min_by(F.when(hit, F.col("v")), F.when(hit, F.col("ord"))).alias(name))
-    grouped = rows.groupBy("area", "end_year").agg(*aggs)
+    return rows.groupBy("area", "end_year").agg(*aggs)
+
+
+def food_from_groups(grouped: DataFrame, labels: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The staged food table from the per (area label, end year) picks of
+    :func:`food_groups`."""
+    items = list(config.food_items)
     joined = grouped.join(labels.select("area", "country_code"), "area", "inner")
     # The guard references the right side's code column, so the check stays
     # above the join and never fires for unmapped areas.

@@ -82,7 +82,7 @@ def _bench_from_wide(wide: DataFrame, config: PanelConfig, rounded: bool = True)
     return bench
 
 
-def _flagged_wide(obs: DataFrame, config: PanelConfig) -> DataFrame:
+def flagged_wide(obs: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Current default-series cells per (economy, year), for every economy,
     with two flags: the economy is a poverty benchmark, and the row holds a
     poverty cell (so the benchmark years are exactly those with a cell)."""
@@ -126,7 +126,13 @@ def indicator_frame(obs: DataFrame, focus: DataFrame, config: PanelConfig = DEFA
     # Spark would plan it twice (two full scans of the raw feed), so it is
     # written once to the shared folder; the reduced table is far smaller
     # than the feed it replaces.
-    wide = materialize(_flagged_wide(obs, config), "indicator-cells")
+    wide = materialize(flagged_wide(obs, config), "indicator-cells")
+    return spine_from_wide(wide, focus, config)
+
+
+def spine_from_wide(wide: DataFrame, focus: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The staged indicator table from the flagged (economy, year) reduction
+    of the feed (see :func:`_flagged_wide`)."""
     # The guard must be a real column of the right side: a literal would be
     # constant-folded through the join and let the check run on rows the
     # join discards.

@@ -114,7 +114,7 @@ def _food_rows(food: DataFrame) -> DataFrame:
     return food.select(*_KEY, *[safe_double(src).alias(dst) for src, dst in _FOOD_INPUTS])
 
 
-def _survey_rows(surveys: DataFrame) -> DataFrame:
+def survey_groups(surveys: DataFrame) -> DataFrame:
     """Survey measures reduced per (code, year whose text starts the period):
     MAX is per column, so collapsing before the union is exact."""
     s = surveys.select(
@@ -144,9 +144,14 @@ def panel_frame(
     directory: DataFrame,
     config: PanelConfig = DEFAULT_CONFIG,
     partitions: int | None = None,
+    surveys_reduced: bool = False,
 ) -> DataFrame:
-    """Fuse the staged tables into the 26-column panel (see module docstring)."""
-    parts = [_spine_rows(spine), _food_rows(food), _survey_rows(surveys), _name_rows(directory)]
+    """Fuse the staged tables into the 26-column panel (see module docstring).
+
+    With ``surveys_reduced`` the survey input is already collapsed by
+    :func:`survey_groups`."""
+    survey_part = surveys if surveys_reduced else survey_groups(surveys)
+    parts = [_spine_rows(spine), _food_rows(food), survey_part, _name_rows(directory)]
     unioned = union_batches(parts)
     unioned = unioned.repartition(partitions, "country_code") if partitions else unioned.repartition("country_code")
     value_cols = [c for c in unioned.columns if c not in _KEY]

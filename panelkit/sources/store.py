@@ -37,7 +37,7 @@ MANIFEST_SCHEMA = StructType(
 
 # Version of the on-disk layout (manifest partitioned by table); a new
 # layout starts in a fresh folder instead of mixing with an older one.
-STORE_LAYOUT = "layout2"
+STORE_LAYOUT = "layout3"
 
 
 def shared_root(spark: SparkSession, sub: str = "panelkit") -> str:
