@@ -137,6 +137,13 @@ class Refresh:
         return self.spark.createDataFrame(rows, STAGE_COUNTS_SCHEMA)
 
 
+def published_panel(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Point the session view ``panel_view`` at the last committed panel of
+    ``folder`` (found through the store's manifest) and return it; use it
+    in a new session to read what a finished refresh published."""
+    return TableStore(spark, root or dataset_root(spark, folder)).publish_view(PANEL_TABLE, PANEL_VIEW)
+
+
 def refresh_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the three staged tables and republish the panel; returns the
     published panel."""

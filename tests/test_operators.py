@@ -259,3 +259,12 @@ def test_csv_reader_keeps_latin1_quotes_and_order(spark, tmp_path_factory):
     (folder / "f.csv").write_bytes(text.encode("latin-1"))
     got = scan_csv(spark, str(folder), ["Area", "Value"]).orderBy("file_order").collect()
     assert [(r.Area, r.Value) for r in got] == [("Côte d'Ivoire, Rep.", None), ('say "hi"', "3"), ("Bénin", None)]
+
+
+def test_year_without_benchmark_row_gets_null_benchmarks(spark):
+    from panelkit.operators.joins import attach_benchmarks
+
+    panel = spark.createDataFrame([("A", 2010), ("A", 2011)], "country_code string, year long")
+    bench = spark.createDataFrame([(2010, 5.0)], "year long, world double")
+    got = {r.year: r.world for r in attach_benchmarks(panel, bench).collect()}
+    assert got == {2010: 5.0, 2011: None}

@@ -73,3 +73,31 @@ def test_survey_stage_keeps_previous_table_when_nothing_arrives(spark, small_dir
     assert res.rows_written == 0
     assert r2.store.current(SURVEY_TABLE).version == kept.version
     assert res.frame.count() == kept.rows_written
+
+
+def test_published_panel_is_found_again(spark, small_dir, store_root):
+    from panelkit.plans.refresh import published_panel
+
+    panel = Refresh(spark, small_dir, root=store_root).run()
+    spark.catalog.dropTempView("panel_view")
+    assert same(published_panel(spark, small_dir, store_root), panel)
+    assert same(spark.table("panel_view"), panel)
+
+
+def test_survey_field_missing_from_every_record_fails_before_commit(spark, small_dir, store_root):
+    import json
+
+    r = Refresh(spark, small_dir, root=store_root)
+    r.stage_survey()
+    kept = r.store.current(SURVEY_TABLE).version
+    # Made-up responses whose records all lack the mpi field.
+    body = json.dumps({"data": [{"location_code": "BGD", "headcount_ratio": 1.0, "intensity_of_deprivation": 2.0, "reference_period_start": "2011"}]})
+    folder = tempfile.mkdtemp(prefix="panelkit-nompi-")
+    for name in TABLE_NAMES:
+        df = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        if name == "survey_responses":
+            df = df.limit(3).withColumn("status", F.lit(200)).withColumn("body", F.lit(body))
+        df.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    with pytest.raises(ValueError):
+        Refresh(spark, folder, root=store_root).stage_survey()
+    assert r.store.current(SURVEY_TABLE).version == kept
