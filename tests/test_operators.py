@@ -268,3 +268,53 @@ def test_year_without_benchmark_row_gets_null_benchmarks(spark):
     bench = spark.createDataFrame([(2010, 5.0)], "year long, world double")
     got = {r.year: r.world for r in attach_benchmarks(panel, bench).collect()}
     assert got == {2010: 5.0, 2011: None}
+
+
+def test_membership_selection_and_renames(spark):
+    from panelkit.operators.columns import filter_members, rename_mapped, rename_positional, select_observations
+
+    df = spark.createDataFrame(
+        [("SI", "BGD", 2010), ("SI", "bgd", 2011), ("SP", "MEX", 2024)], "series string, economy string, year long"
+    )
+    assert filter_members(df, "economy", ["BGD"]).count() == 1
+    codes = spark.createDataFrame([("BGD",), ("BGD",), ("MEX",)], "code string")
+    assert filter_members(df, "economy", codes).count() == 2
+    assert select_observations(df, series=["SI"], years=(2010, 2011)).count() == 1
+    assert rename_mapped(df, {"economy": "country_code", "absent": "x"}).columns == ["series", "country_code", "year"]
+    assert rename_positional(df, ["a", "b", "c"]).columns == ["a", "b", "c"]
+
+
+def test_collapse_union_and_row_counter(spark):
+    from panelkit.operators.reshape import collapse_max, count_rows, union_batches
+
+    a = spark.createDataFrame([("A", 2011, 1.0, None)], "c string, y long, v double, w double")
+    b = spark.createDataFrame([("A", 2011, None)], "c string, y long, w double")
+    both = union_batches([a, b, a])
+    assert both.count() == 3
+    got = collapse_max(both, ["c", "y"], ["v", "w"]).collect()
+    assert [(r.v, r.w) for r in got] == [(1.0, None)]
+    counted, obs = count_rows(both, "test")
+    counted.write.format("noop").mode("overwrite").save()
+    assert obs.get["rows"] == 3
+
+
+def test_period_year_join_matches_text_prefix(spark):
+    from panelkit.operators.joins import join_on_period_year
+
+    spine = spark.createDataFrame([("BGD", 2011), ("BGD", 2012)], "country_code string, year long")
+    surveys = spark.createDataFrame(
+        [("BGD", "2011-07-01T00:00:00", 1.0), ("BGD", "n/a", 2.0), ("BGD", None, 3.0), ("MEX", "2011", 4.0)],
+        "country_code string, report_year string, v double",
+    )
+    got = sorted((r.year, r.v) for r in join_on_period_year(spine, surveys).collect())
+    assert got == [(2011, 1.0), (2012, None)]
+
+
+def test_split_failed_batches_is_complementary(spark):
+    from panelkit.sources.responses import split_failed_batches
+
+    rows = [("a", 200, '{"data": []}'), ("b", 500, "{}"), ("c", None, None), ("d", 200, "oops")]
+    df = spark.createDataFrame(rows, "request_key string, status int, body string")
+    ok, rejected = split_failed_batches(df)
+    assert sorted(r.request_key for r in ok.collect()) == ["a"]
+    assert sorted((r.request_key, r.reason) for r in rejected.collect()) == [("b", "status"), ("c", "status"), ("d", "body")]
