@@ -1,9 +1,10 @@
 """The refresh job: stage the three feeds and republish the panel.
 
 Stages run in dependency order (indicators, food, survey, then the panel).
-Each staged table is written as a new complete version and committed only
-after Spark finished writing it (see :mod:`panelkit.sources.store`), so a
-failure at any point raises and leaves every previous version readable; a
+Each staged table is written as a new complete version (see
+:mod:`panelkit.sources.store`). A full refresh commits all its new versions
+together, in one manifest append after the panel is written, so a failure at
+any point raises and leaves every previous version current and readable; a
 rerun simply writes new versions. The survey stage keeps its previous table
 when no record arrived, and the panel then uses that table.
 """
@@ -71,6 +72,15 @@ class Refresh:
         self.store = TableStore(spark, root or dataset_root(spark, folder))
         self.config = config
         self.results: list[StageResult] = []
+        # While a full run is in progress, finished versions wait here and
+        # become current together at its end.
+        self.pending: list | None = None
+
+    def _write(self, df: DataFrame, name: str, **kw):
+        res = self.store.write(df, name, commit=self.pending is None, **kw)
+        if res is not None and self.pending is not None:
+            self.pending.append(res)
+        return res
 
     def _rows(self, df: DataFrame) -> int:
         return df.count()
@@ -78,7 +88,7 @@ class Refresh:
     def stage_indicators(self) -> StageResult:
         f = self.feeds
         frame = indicator_frame(f.observations, focus_economies(f.countries, f.areas), self.config)
-        res = self.store.write(frame, INDICATOR_TABLE)
+        res = self._write(frame, INDICATOR_TABLE)
         out = StageResult("indicator", self.spark.read.parquet(res.path), self._rows(f.table("indicator_obs")), res.rows_written)
         self.results.append(out)
         return out
@@ -86,7 +96,7 @@ class Refresh:
     def stage_food(self) -> StageResult:
         f = self.feeds
         frame = food_frame(f.food_rows, area_labels(f.countries, f.areas), self.config)
-        res = self.store.write(frame, FOOD_TABLE)
+        res = self._write(frame, FOOD_TABLE)
         out = StageResult("food", self.spark.read.parquet(res.path), self._rows(f.food_rows), res.rows_written)
         self.results.append(out)
         return out
@@ -96,9 +106,9 @@ class Refresh:
         responses always go to their own side table. A required field absent
         from every record fails the stage before its commit."""
         f = self.feeds
-        rejected = self.store.write(rejected_responses(f.survey_responses).drop("reason"), SURVEY_REJECTED)
+        rejected = self._write(rejected_responses(f.survey_responses).drop("reason"), SURVEY_REJECTED)
         frame = survey_frame(f.survey_responses, self.config, with_keys=True)
-        res = self.store.write(
+        res = self._write(
             frame,
             SURVEY_TABLE,
             skip_if_empty=True,
@@ -119,12 +129,16 @@ class Refresh:
     def publish_panel(self, indicators: DataFrame, food: DataFrame, surveys: DataFrame) -> DataFrame:
         f = self.feeds
         panel = panel_frame(indicators, food, surveys, economy_directory(f.countries, f.areas), self.config)
-        res = self.store.write(panel, PANEL_TABLE)
+        res = self._write(panel, PANEL_TABLE)
+        if self.pending is not None:
+            self.store.commit(self.pending)
+            self.pending = []
         published = self.spark.read.parquet(res.path)
         published.createOrReplaceTempView(PANEL_VIEW)
         return published
 
     def run(self) -> DataFrame:
+        self.pending = []
         ind = self.stage_indicators()
         food = self.stage_food()
         survey = self.stage_survey()

@@ -106,6 +106,7 @@ class TableStore:
         validate=None,
         drop: list[str] | None = None,
         partition_by: list[str] | None = None,
+        commit: bool = True,
     ) -> WriteResult | None:
         """Write ``df`` as a new complete version of ``name`` and commit it.
 
@@ -116,7 +117,9 @@ class TableStore:
         ``skip_if_empty`` an empty result is not committed and ``None`` is
         returned, keeping the previous version. Columns in ``drop`` are
         visible to ``metrics`` but not stored. ``partition_by`` lays the
-        version out in one folder per value of those columns.
+        version out in one folder per value of those columns. With
+        ``commit=False`` the finished version is returned but not yet
+        current; :meth:`commit` makes several versions current at once.
         """
         version = self._new_version()
         path = f"{self.root}/{name}/v={version}"
@@ -134,14 +137,23 @@ class TableStore:
             validate(values)
         if skip_if_empty and rows == 0:
             return None
-        self._commit(name, version, path, rows)
-        return WriteResult(name, version, path, rows)
-
-    def _commit(self, name: str, version: str, path: str, rows: int) -> None:
+        result = WriteResult(name, version, path, rows)
+        if commit:
+            self.commit([result])
+        return result
+
+    def commit(self, results: list[WriteResult]) -> None:
+        """Make finished versions current, all in one manifest append."""
+        if not results:
+            return
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(name, version, path, rows, now)], MANIFEST_SCHEMA)
+        rows = [(r.table_name, r.version, r.path, r.rows_written, now) for r in results]
+        entry = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").partitionBy("table_name").parquet(self.manifest_path)
 
+    def _commit(self, name: str, version: str, path: str, rows: int) -> None:
+        self.commit([WriteResult(name, version, path, rows)])
+
     def versions(self, name: str | None = None) -> DataFrame:
         """Committed versions, newest first."""
         try:
