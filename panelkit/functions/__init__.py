@@ -14,6 +14,7 @@ from panelkit.functions.scalars import (
     try_year_from_prefixed,
     try_year_from_range_end,
     utc_date,
+    utc_timestamp,
     week_monday,
     year_from_prefixed,
     year_prefix,
@@ -34,6 +35,7 @@ __all__ = [
     "try_year_from_prefixed",
     "try_year_from_range_end",
     "utc_date",
+    "utc_timestamp",
     "week_monday",
     "year_from_prefixed",
     "year_prefix",

@@ -122,6 +122,22 @@ def days_since_new_year_after(ts, year) -> Column:
     return F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("long")
 
 
+def utc_timestamp(moment) -> Column:
+    """A timestamp literal for a moment given as UTC text ('2025-07-07' or
+    '2025-07-07 00:00:00'), a naive datetime taken as UTC, or an aware
+    datetime; independent of the session time zone."""
+    import datetime as _dt
+
+    if isinstance(moment, str):
+        moment = _dt.datetime.fromisoformat(moment.strip())
+    if isinstance(moment, _dt.date) and not isinstance(moment, _dt.datetime):
+        moment = _dt.datetime(moment.year, moment.month, moment.day)
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=_dt.timezone.utc)
+    micros = round(moment.timestamp() * 1_000_000)
+    return F.timestamp_micros(F.lit(micros))
+
+
 def sanitize_name(name: str) -> str:
     """Column-name rule of the food table: lower-case, spaces and hyphens to
     '_', parentheses removed."""

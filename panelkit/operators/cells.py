@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions import try_year_from_prefixed
+from panelkit.functions import try_year_from_prefixed, utc_timestamp
 
 CELL_KEYS = ("series", "economy", "time")
 
@@ -29,7 +29,7 @@ def current_cells(obs: DataFrame, as_of=None, with_history: bool = False) -> Dat
     ``first_fetched_at`` and ``n_deliveries`` (distinct delivery times).
     """
     if as_of is not None:
-        obs = obs.filter(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
+        obs = obs.filter(F.col("fetched_at") <= utc_timestamp(as_of))
     aggs = [
         F.max_by("value", "fetched_at").alias("value"),
         F.max("fetched_at").alias("fetched_at"),

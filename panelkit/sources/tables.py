@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions import nan_to_null
+from panelkit.functions import nan_to_null, utc_timestamp
 from panelkit.operators.joins import broadcast_if_small
 
 TABLE_NAMES = (
@@ -72,10 +72,10 @@ class Feeds:
 
     def observations_as_of(self, as_of) -> DataFrame:
         """Indicator records delivered at or before ``as_of``."""
-        return self.observations.filter(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
+        return self.observations.filter(F.col("fetched_at") <= utc_timestamp(as_of))
 
     def survey_responses_as_of(self, as_of) -> DataFrame:
-        return self.survey_responses.filter(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
+        return self.survey_responses.filter(F.col("fetched_at") <= utc_timestamp(as_of))
 
 
 def economy_codes(countries: DataFrame, areas: DataFrame) -> DataFrame:

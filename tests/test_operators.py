@@ -318,3 +318,15 @@ def test_split_failed_batches_is_complementary(spark):
     ok, rejected = split_failed_batches(df)
     assert sorted(r.request_key for r in ok.collect()) == ["a"]
     assert sorted((r.request_key, r.reason) for r in rejected.collect()) == [("b", "status"), ("c", "status"), ("d", "body")]
+
+
+def test_utc_timestamp_ignores_session_time_zone(spark):
+    from panelkit.functions import utc_timestamp
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Lima")
+        micros = spark.range(1).select(F.unix_micros(utc_timestamp("2025-07-07 00:00:00")).alias("m")).first().m
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert micros == int(dt.datetime(2025, 7, 7, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
