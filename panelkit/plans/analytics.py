@@ -152,6 +152,37 @@ def area_poverty_gap_to_country(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def poverty_data_gaps(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per focus economy with a poverty cell in the year range: how many
+    years have an observed value, how many do not, the longest run of
+    consecutive years without one, and the first and last observed years.
+    Shows how much of the panel's poverty column is carried forward."""
+    from panelkit.sources.tables import focus_economies
+
+    f = Feeds(spark, folder)
+    v = _yearly_values(f.observations, [(POVERTY_SERIES, "v")], (config.first_year, config.last_year))
+    focus = focus_economies(f.countries, f.areas).select(F.col("code").alias("economy")).distinct()
+    v = v.join(focus, "economy", "left_semi")
+    years = F.explode(F.sequence(F.lit(config.first_year).cast("long"), F.lit(config.last_year).cast("long")))
+    grid = v.select("economy").distinct().select("economy", years.alias("year"))
+    grid = grid.join(v, ["economy", "year"], "left").withColumn("observed", F.col("v").isNotNull())
+    # Consecutive missing years share year - (their rank among missing years).
+    w = Window.partitionBy("economy", "observed").orderBy("year")
+    runs = grid.withColumn("run", F.col("year") - F.row_number().over(w))
+    gap_runs = runs.filter(~F.col("observed")).groupBy("economy", "run").agg(F.count(F.lit(1)).alias("len"))
+    longest = gap_runs.groupBy("economy").agg(F.max("len").alias("longest_gap"))
+    per = grid.groupBy("economy").agg(
+        F.sum(F.col("observed").cast("long")).alias("n_observed"),
+        F.sum((~F.col("observed")).cast("long")).alias("n_missing"),
+        F.min(F.when(F.col("observed"), F.col("year"))).alias("first_observed_year"),
+        F.max(F.when(F.col("observed"), F.col("year"))).alias("last_observed_year"),
+    )
+    out = per.join(longest, "economy", "left").withColumn("longest_gap", F.coalesce(F.col("longest_gap"), F.lit(0)).cast("long"))
+    return out.select(
+        F.col("economy").alias("country_code"), "n_observed", "n_missing", "longest_gap", "first_observed_year", "last_observed_year"
+    )
+
+
 def ancestor_fallback_fill(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Poverty per economy and year, falling back up the hierarchy
     (area -> country -> regional aggregate -> world) when missing.
@@ -457,6 +488,37 @@ r AS (
 SELECT r.*, v.pov AS own_poverty FROM r LEFT JOIN v ON v.economy = r.country_code AND v.year = r.year
 """
 
+POVERTY_DATA_GAPS_SQL = f"""
+WITH cells AS ({_CELLS_SQL}),
+focus AS (SELECT code FROM countries WHERE NOT is_aggregate UNION SELECT area_code FROM areas),
+v AS (
+  SELECT economy, year, value FROM cells
+  WHERE series = 'SI.POV.DDAY' AND year BETWEEN 2010 AND 2024 AND economy IN (SELECT code FROM focus)
+),
+grid AS (
+  SELECT e.economy, CAST(y.year AS BIGINT) AS year, v.value IS NOT NULL AS observed
+  FROM (SELECT DISTINCT economy FROM v) e
+  CROSS JOIN (SELECT unnest(range(2010, 2025)) AS year) y
+  LEFT JOIN v ON v.economy = e.economy AND v.year = y.year
+),
+runs AS (
+  SELECT economy, year - row_number() OVER (PARTITION BY economy, observed ORDER BY year) AS run, observed FROM grid
+),
+longest AS (
+  SELECT economy, max(n) AS longest_gap FROM (
+    SELECT economy, run, count(*) AS n FROM runs WHERE NOT observed GROUP BY economy, run
+  ) GROUP BY economy
+)
+SELECT g.economy AS country_code,
+  CAST(sum(CASE WHEN observed THEN 1 ELSE 0 END) AS BIGINT) AS n_observed,
+  CAST(sum(CASE WHEN observed THEN 0 ELSE 1 END) AS BIGINT) AS n_missing,
+  CAST(coalesce(any_value(l.longest_gap), 0) AS BIGINT) AS longest_gap,
+  min(CASE WHEN observed THEN year END) AS first_observed_year,
+  max(CASE WHEN observed THEN year END) AS last_observed_year
+FROM grid g LEFT JOIN longest l ON l.economy = g.economy
+GROUP BY g.economy
+"""
+
 AREA_POVERTY_GAP_TO_COUNTRY_SQL = f"""
 WITH cells AS ({_CELLS_SQL}),
 v AS (SELECT economy, year, value FROM cells WHERE series = 'SI.POV.DDAY' AND value IS NOT NULL)

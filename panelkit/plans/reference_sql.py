@@ -56,6 +56,7 @@ _PAIRS = {
     "area_rollup_to_country": (analytics.area_rollup_to_country, analytics.AREA_ROLLUP_TO_COUNTRY_SQL),
     "ancestor_fallback_fill": (analytics.ancestor_fallback_fill, analytics.ANCESTOR_FALLBACK_FILL_SQL),
     "area_poverty_gap_to_country": (analytics.area_poverty_gap_to_country, analytics.AREA_POVERTY_GAP_TO_COUNTRY_SQL),
+    "poverty_data_gaps": (analytics.poverty_data_gaps, analytics.POVERTY_DATA_GAPS_SQL),
     "top_poverty_per_year": (analytics.top_poverty_per_year, analytics.TOP_POVERTY_PER_YEAR_SQL),
     "poverty_rank_within_region": (analytics.poverty_rank_within_region, analytics.POVERTY_RANK_WITHIN_REGION_SQL),
     "food_vs_poverty_correlation": (analytics.food_vs_poverty_correlation, analytics.FOOD_VS_POVERTY_CORRELATION_SQL),
