@@ -70,8 +70,15 @@ def poverty_trend_slope(spark: SparkSession, folder: str, config: PanelConfig =
     return out.filter(F.col("n_points") >= 2)
 
 
-def region_weighted_poverty_frame(obs: DataFrame, countries: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
-    vals = _yearly_values(obs, [(POVERTY_SERIES, "pov"), (POPULATION_SERIES, "pop")], (config.first_year, config.last_year))
+def region_weighted_poverty_frame(
+    obs: DataFrame | None, countries: DataFrame, config: PanelConfig = DEFAULT_CONFIG, values: DataFrame | None = None
+) -> DataFrame:
+    """Population-weighted poverty per (region, year) from current poverty
+    and population values (``values``: economy, year, pov, pop), or from the
+    feed ``obs`` when not given."""
+    if values is None:
+        values = _yearly_values(obs, [(POVERTY_SERIES, "pov"), (POPULATION_SERIES, "pop")])
+    vals = values.filter(F.col("year").between(config.first_year, config.last_year))
     vals = vals.filter(F.col("pov").isNotNull() & F.col("pop").isNotNull())
     members = countries.filter(~F.col("is_aggregate") & F.col("region").isNotNull()).select(
         F.col("code").alias("economy"), "region"
@@ -93,9 +100,11 @@ def region_weighted_poverty(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Published regional poverty benchmark beside the recomputed weighted average."""
     f = Feeds(spark, folder)
-    rw = region_weighted_poverty_frame(f.observations, f.countries)
-    pub = _yearly_values(f.observations, [(POVERTY_SERIES, "published")]).filter(F.col("published").isNotNull())
-    pub = pub.select(F.col("economy").alias("region"), "year", "published")
+    # Members' and aggregates' values come from one reduction of the feed,
+    # written once so the raw feed is scanned once.
+    vals = materialize(_yearly_values(f.observations, [(POVERTY_SERIES, "pov"), (POPULATION_SERIES, "pop")]), "poverty-population")
+    rw = region_weighted_poverty_frame(None, f.countries, values=vals)
+    pub = vals.filter(F.col("pov").isNotNull()).select(F.col("economy").alias("region"), "year", F.col("pov").alias("published"))
     out = rw.join(pub, ["region", "year"], "left")
     return out.select(
         "region", "year", "published", "weighted_poverty",
@@ -123,7 +132,8 @@ def area_rollup_to_country(spark: SparkSession, folder: str) -> DataFrame:
     """Population-weighted poverty of each country's areas beside the
     country's own figure."""
     f = Feeds(spark, folder)
-    vals = _yearly_values(f.observations, [(POVERTY_SERIES, "pov"), (POPULATION_SERIES, "pop")])
+    # Used for the areas and for the countries' own figures: written once.
+    vals = materialize(_yearly_values(f.observations, [(POVERTY_SERIES, "pov"), (POPULATION_SERIES, "pop")]), "poverty-population")
     areas = f.areas.select(F.col("area_code").alias("economy"), "country_code")
     a = vals.filter(F.col("pov").isNotNull() & F.col("pop").isNotNull()).join(areas, "economy", "inner")
     roll = a.groupBy("country_code", "year").agg(
@@ -139,7 +149,8 @@ def area_poverty_gap_to_country(spark: SparkSession, folder: str) -> DataFrame:
     """Each area's current poverty ratio minus its country's own, per year,
     to find areas lagging behind their national figure."""
     f = Feeds(spark, folder)
-    v = _yearly_values(f.observations, [(POVERTY_SERIES, "v")]).filter(F.col("v").isNotNull())
+    # Read twice (areas and their countries): written once.
+    v = materialize(_yearly_values(f.observations, [(POVERTY_SERIES, "v")]).filter(F.col("v").isNotNull()), "poverty")
     areas = f.areas.select(F.col("area_code").alias("economy"), "country_code")
     a = v.join(areas, "economy", "inner").select(
         F.col("economy").alias("area_code"), "country_code", "year", F.col("v").alias("area_poverty")
@@ -162,7 +173,7 @@ def poverty_data_gaps(spark: SparkSession, folder: str, config: PanelConfig = DE
     f = Feeds(spark, folder)
     v = _yearly_values(f.observations, [(POVERTY_SERIES, "v")], (config.first_year, config.last_year))
     focus = focus_economies(f.countries, f.areas).select(F.col("code").alias("economy")).distinct()
-    v = v.join(focus, "economy", "left_semi")
+    v = materialize(v.join(focus, "economy", "left_semi"), "poverty-focus")
     years = F.explode(F.sequence(F.lit(config.first_year).cast("long"), F.lit(config.last_year).cast("long")))
     grid = v.select("economy").distinct().select("economy", years.alias("year"))
     grid = grid.join(v, ["economy", "year"], "left").withColumn("observed", F.col("v").isNotNull())
@@ -193,7 +204,8 @@ def ancestor_fallback_fill(spark: SparkSession, folder: str, config: PanelConfig
     """
     f = Feeds(spark, folder)
     v = _yearly_values(f.observations, [(POVERTY_SERIES, "v")], (config.first_year, config.last_year))
-    v = v.filter(F.col("v").isNotNull())
+    # Read for the economies and for their ancestors: written once.
+    v = materialize(v.filter(F.col("v").isNotNull()), "poverty")
     countries = f.countries.select("code", "region", "is_aggregate")
 
     def parent_of_country(code_col, region_col, agg_col):
