@@ -241,7 +241,8 @@ def benchmark_fill_provenance(spark: SparkSession, folder: str, config: PanelCon
     sel = obs.filter((F.col("series") == config.benchmark_series) & F.col("economy").isin(config.benchmark_codes))
     sel = _selected_years(sel, config, keep_malformed=False)
     bench = pivot_latest(sel, ["year"], "economy", "value", "fetched_at", [(c, c) for c in config.benchmark_codes])
-    long = bench.unpivot(["year"], config.benchmark_codes, "benchmark", "v")
+    # One row per year; read twice below, so written once.
+    long = materialize(bench.unpivot(["year"], config.benchmark_codes, "benchmark", "v"), "benchmark-values")
     fwd = carried(F.when(F.col("v").isNotNull(), F.col("year")), ["benchmark"])
     w_back = (
         Window.partitionBy("benchmark")
