@@ -113,14 +113,17 @@ def survey_country_year_max(spark: SparkSession, folder: str) -> DataFrame:
 
 def _latest_accepted(responses: DataFrame, nonempty_only: bool) -> DataFrame:
     """Per request_key, its accepted response with the greatest fetched_at
-    (copies of one response are identical, so any one stands for them)."""
+    (copies of one response are identical, so any one stands for them).
+
+    One partial aggregate reads the responses once; map-side combining keeps
+    one body per key per task, so a key with many fetches stays cheap."""
     acc = responses.filter(is_accepted())
     if nonempty_only:
         data = F.from_json(F.col("body"), "data array<string>").getField("data")
         acc = acc.filter(F.coalesce(F.size(data), F.lit(0)) > 0)
-    latest = acc.groupBy("request_key").agg(F.max("fetched_at").alias("fetched_at"))
-    picked = acc.join(latest, ["request_key", "fetched_at"], "left_semi")
-    return picked.dropDuplicates(["request_key", "fetched_at"])
+    return acc.groupBy("request_key").agg(
+        F.max("fetched_at").alias("fetched_at"), F.max_by("body", "fetched_at").alias("body")
+    )
 
 
 def upsert_records_frame(responses: DataFrame, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
