@@ -101,3 +101,24 @@ def test_survey_field_missing_from_every_record_fails_before_commit(spark, small
     with pytest.raises(ValueError):
         Refresh(spark, folder, root=store_root).stage_survey()
     assert r.store.current(SURVEY_TABLE).version == kept
+
+
+def test_stage_row_counts_match_direct_counts(spark, small_dir, store_root):
+    from panelkit.plans.food import food_table
+    from panelkit.plans.indicators import indicator_table
+    from panelkit.plans.survey import rejected_responses, survey_frame
+    from panelkit.sources.tables import Feeds
+
+    r = Refresh(spark, small_dir, root=store_root)
+    r.stage_indicators()
+    r.stage_food()
+    r.stage_survey()
+    got = {row.stage: (row.rows_read, row.rows_written, row.rows_rejected) for row in r.counts().collect()}
+    f = Feeds(spark, small_dir)
+    assert got["indicator"] == (f.table("indicator_obs").count(), indicator_table(spark, small_dir).count(), 0)
+    assert got["food"] == (f.food_rows.count(), food_table(spark, small_dir).count(), 0)
+    assert got["survey"] == (
+        f.survey_responses.count(),
+        survey_frame(f.survey_responses).count(),
+        rejected_responses(f.survey_responses).count(),
+    )
