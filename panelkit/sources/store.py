@@ -66,9 +66,12 @@ def materialize(df: DataFrame, label: str = "frame") -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and return a
     frame reading it back: cuts the lineage for plans that read the same
     intermediate result more than once, computing it a single time and
-    storing it columnar. Files live next to Spark's own checkpoint files."""
+    storing it columnar. Files live next to Spark's own checkpoint files,
+    in one folder per Spark application, so a finished application's
+    scratch can be removed as a whole."""
     spark = df.sparkSession
-    path = f"{shared_root(spark, 'panelkit-scratch')}/{label}-{uuid.uuid4().hex}"
+    app = spark.sparkContext.applicationId
+    path = f"{shared_root(spark, 'panelkit-scratch')}/{app}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
 
