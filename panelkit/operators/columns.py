@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions import sanitize_name
+from panelkit.functions import round_half_away, sanitize_name
 
 
 def filter_members(df: DataFrame, col: str, values) -> DataFrame:
@@ -75,3 +76,36 @@ def pick_peer_benchmark(group: Column | str, choices: list[tuple[str, str]], def
     for g, colname in choices:
         expr = (F.when(group == g, F.col(colname)) if expr is None else expr.when(group == g, F.col(colname)))
     return F.col(default) if expr is None else expr.otherwise(F.col(default))
+
+
+@dataclass(frozen=True)
+class MeasureSpec:
+    """One output measure: ``source`` column, carried forward or not,
+    divided by ``divide_by`` and rounded half away from zero to ``digits``
+    (``digits=None``: no scaling, cast to BIGINT, as for data years)."""
+
+    name: str
+    source: str
+    filled: bool = False
+    divide_by: float = 1.0
+    digits: int | None = 4
+
+
+def project_measures(specs: list[MeasureSpec], by: list[str], order: str = "year", keep: Column | None = None) -> list[Column]:
+    """Columns for a final projection driven by per-column specs. Filled
+    measures carry the last non-NULL value forward per ``by``; when ``keep``
+    is given, only rows where it holds feed the fills."""
+    from panelkit.operators.fill import carried
+
+    cols = []
+    for spec in specs:
+        src = F.col(spec.source)
+        if spec.filled:
+            src = carried(F.when(keep, src) if keep is not None else src, by, order)
+        if spec.digits is None:
+            cols.append(src.cast("long").alias(spec.name))
+            continue
+        if spec.divide_by != 1.0:
+            src = src / F.lit(float(spec.divide_by))
+        cols.append(round_half_away(src, spec.digits).alias(spec.name))
+    return cols

@@ -23,14 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.config import DEFAULT_CONFIG, PanelConfig
-from panelkit.functions import (
-    percent_to_fraction,
-    round_half_away,
-    safe_double,
-    to_millions,
-    year_text_key,
-)
-from panelkit.operators.columns import pick_peer_benchmark
+from panelkit.functions import safe_double, year_text_key
+from panelkit.operators.columns import MeasureSpec, pick_peer_benchmark, project_measures
 from panelkit.operators.fill import carried
 from panelkit.operators.reshape import union_batches
 
@@ -99,6 +93,34 @@ _SURVEY_INPUTS = [
 
 _KEY = ["country_code", "year"]
 
+# The panel's measures in output order: source column, carried forward
+# within the economy or not, divisor and rounding digits (None: a year).
+MEASURE_SPECS = [
+    MeasureSpec("total_population_millions", "total_population", False, 1_000_000.0, 2),
+    MeasureSpec("population_growth_pct", "population_growth_annual_pct", False, 100.0, 4),
+    MeasureSpec("rural_population_pct", "rural_population_pct", False, 100.0, 4),
+    MeasureSpec("fertility_rate", "fertility_rate_total", False, 1.0, 2),
+    MeasureSpec("regional_poverty_avg", "__peer", False, 100.0, 4),
+    MeasureSpec("poverty_ratio", "poverty_ratio", True, 100.0, 4),
+    MeasureSpec("child_stunting_pct", "child_stunting_pct", True, 100.0, 4),
+    MeasureSpec("low_birthweight_pct", "low_birthweight_pct", True, 100.0, 4),
+    MeasureSpec("agri_employment_pct", "agri_employment_pct", True, 100.0, 4),
+    MeasureSpec("energy_adequacy", "energy", True, 100.0, 4),
+    MeasureSpec("fao_undernourishment_pct", "hunger", True, 100.0, 4),
+    MeasureSpec("food_insecurity_pct", "insecurity", True, 100.0, 4),
+    MeasureSpec("mpi_headcount_pct", "mpi_hc", True, 100.0, 4),
+    MeasureSpec("mpi_intensity", "mpi_int", True, 100.0, 4),
+    MeasureSpec("mpi_score", "mpi_sc", True, 1.0, 3),
+    MeasureSpec("poverty_ratio_raw", "poverty_ratio", False, 100.0, 4),
+    MeasureSpec("child_stunting_pct_raw", "child_stunting_pct", False, 100.0, 4),
+    MeasureSpec("mpi_score_raw", "mpi_sc", False, 1.0, 3),
+    MeasureSpec("world_poverty_avg", "world_poverty_avg", False, 100.0, 4),
+    MeasureSpec("low_income_poverty_avg", "poverty_ratio_LIC", False, 100.0, 4),
+    MeasureSpec("lower_middle_income_poverty_avg", "poverty_ratio_LMC", False, 100.0, 4),
+    MeasureSpec("poverty_data_year", "pov_yr", True, 1.0, None),
+    MeasureSpec("stunting_data_year", "stunt_yr", True, 1.0, None),
+]
+
 
 def _spine_rows(spine: DataFrame) -> DataFrame:
     return spine.select(
@@ -160,46 +182,21 @@ def panel_frame(
     by = ["country_code"]
     on_spine = F.coalesce(F.col("__spine"), F.lit(False))
 
-    def filled(c: str):
-        return carried(F.when(on_spine, F.col(c)), by)
-
     region = carried(F.col("region"), by)
     name = F.coalesce(carried(F.col("name_c"), by), carried(F.col("name_a"), by), F.col("country_code"))
     peer = pick_peer_benchmark(region, list(config.peer_benchmarks), config.default_peer_benchmark)
 
-    out = collapsed.select(
+    out = collapsed.withColumn("__peer", peer).select(
         "country_code",
         name.alias("country_name"),
         "year",
         on_spine.alias("__on_spine"),
-        to_millions(F.col("total_population")).alias("total_population_millions"),
-        percent_to_fraction(F.col("population_growth_annual_pct")).alias("population_growth_pct"),
-        percent_to_fraction(F.col("rural_population_pct")).alias("rural_population_pct"),
-        round_half_away(F.col("fertility_rate_total"), 2).alias("fertility_rate"),
-        percent_to_fraction(peer).alias("regional_poverty_avg"),
-        percent_to_fraction(filled("poverty_ratio")).alias("poverty_ratio"),
-        percent_to_fraction(filled("child_stunting_pct")).alias("child_stunting_pct"),
-        percent_to_fraction(filled("low_birthweight_pct")).alias("low_birthweight_pct"),
-        percent_to_fraction(filled("agri_employment_pct")).alias("agri_employment_pct"),
-        percent_to_fraction(filled("energy")).alias("energy_adequacy"),
-        percent_to_fraction(filled("hunger")).alias("fao_undernourishment_pct"),
-        percent_to_fraction(filled("insecurity")).alias("food_insecurity_pct"),
-        percent_to_fraction(filled("mpi_hc")).alias("mpi_headcount_pct"),
-        percent_to_fraction(filled("mpi_int")).alias("mpi_intensity"),
-        round_half_away(filled("mpi_sc"), 3).alias("mpi_score"),
-        percent_to_fraction(F.col("poverty_ratio")).alias("poverty_ratio_raw"),
-        percent_to_fraction(F.col("child_stunting_pct")).alias("child_stunting_pct_raw"),
-        round_half_away(F.col("mpi_sc"), 3).alias("mpi_score_raw"),
-        percent_to_fraction(F.col("world_poverty_avg")).alias("world_poverty_avg"),
-        percent_to_fraction(F.col("poverty_ratio_LIC")).alias("low_income_poverty_avg"),
-        percent_to_fraction(F.col("poverty_ratio_LMC")).alias("lower_middle_income_poverty_avg"),
-        filled("pov_yr").cast("long").alias("poverty_data_year"),
-        filled("stunt_yr").cast("long").alias("stunting_data_year"),
+        *project_measures(MEASURE_SPECS, by, keep=on_spine),
     )
     return out.filter(F.col("__on_spine")).select(*PANEL_COLUMNS)
 
 
-def lazy_panel(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT_CONFIG, as_of=None, survey_as_of=None) -> DataFrame:
+def lazy_panel(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT_CONFIG, as_of=None) -> DataFrame:
     """The panel computed straight from the landed tables, without staging.
 
     ``as_of`` restricts indicator deliveries and survey responses to those
