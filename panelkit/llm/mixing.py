@@ -17,7 +17,7 @@ from panelkit.sources.store import materialize
 from panelkit.sources.tables import scan_table
 
 #: Key ranges of each source.
-RANGES = 1 << 16
+RANGES = 1 << 12
 
 
 def word_count(text: Column) -> Column:
