@@ -30,7 +30,7 @@ END = b"\n"
 
 #: A state must save this share of all bytes in bits, so there are at most
 #: 8 / LEAST_GAIN states of a length, however large the corpus.
-LEAST_GAIN = 2e-6
+LEAST_GAIN = 5e-7
 
 #: Words with at least this share of all words go to every task, 1 / COMMON
 #: at most; the others' counts are joined.
@@ -100,7 +100,7 @@ def kept_states(gram_counts: DataFrame, all_bytes: int) -> DataFrame:
     """
     key, symbol = F.col("key"), F.col("key").bitwiseAND(F.lit(255))
     depths = F.explode(F.array(*[
-        F.struct(F.lit(d).alias("depth"), F.shiftright(key, 8).bitwiseAND(F.lit(256**d - 1)).alias("context")) for d in range(DEPTH + 1)
+        F.struct(F.lit(d).alias("depth"), F.shiftrightunsigned(key, 8).bitwiseAND(F.lit(256**d - 1)).alias("context")) for d in range(DEPTH + 1)
     ]))
     counts = gram_counts.select(depths.alias("at"), symbol.alias("symbol"), "n").groupBy("at.depth", "at.context", "symbol").agg(F.sum("n").alias("n"))
     counts = materialize(counts, "context-counts")
