@@ -82,8 +82,9 @@ class Network:
 
 def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None, epochs: int, hidden: int = 24, seed: int = 5) -> Network:
     """Minimise the non-negative risk for ``prior``, or, if it is None, tell
-    positives from unlabelled rows. The loss is logistic; where its unlabelled part turns negative, only that part is
-    stepped back, as the estimator asks."""
+    positives from unlabelled rows. The loss is logistic; where its
+    unlabelled part turns negative, only that part is stepped back, as the
+    estimator asks."""
     rng = np.random.default_rng(seed)
     net = Network(unlabelled, hidden, seed)
     batches = max(1, len(unlabelled) // 512)
