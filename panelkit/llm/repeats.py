@@ -30,8 +30,6 @@ GRAM = 32
 #: Places of one common string that a task takes; more are split by where
 #: the suffix begins before it.
 TOGETHER = 50_000
-#: Rows about single texts that may be sent to all tasks; more are joined.
-MOST_SENT = 500_000
 
 _CODES = np.random.default_rng(41).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0xD6E8FEB86659FD93
@@ -160,7 +158,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                         ["anchor", "part", "text_key", "first", "context"],
                     )
 
-    contexts = chosen.join(broadcast_if_small(wanted, MOST_SENT), "text_key").select("text_key", "body", "runs").mapInArrow(
+    contexts = chosen.join(wanted, "text_key").select("text_key", "body", "runs").mapInArrow(
         cut_contexts, "anchor long, part int, text_key long, first int, context binary"
     )
 
@@ -202,7 +200,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     keyed = docs.select(F.struct(*[docs[f"`{c}`"] for c in own]).alias("row"), F.xxhash64(text).alias("text_key"), text.alias("body"))
     copies = keyed.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.min("row.doc_id").alias("example")).filter("copies > 1")
     copies = materialize(copies, "copied-texts")
-    keyed = keyed.join(broadcast_if_small(copies, MOST_SENT), "text_key", "left")
+    keyed = keyed.join(broadcast_if_small(copies), "text_key", "left")
     chosen = F.col("copies").isNull() | F.col("row.doc_id").eqNullSafe(F.col("example"))
     spans = repeated_spans(keyed.select("text_key", "body", chosen.alias("chosen")), length)
     spans = materialize(spans.groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("found")), "repeated-spans")
@@ -226,7 +224,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 [batch.column("row"), pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary())], ["row", "spans", "kept"]
             )
 
-    joined = keyed.join(broadcast_if_small(spans, MOST_SENT), "text_key", "left").select("row", "body", "copies", "found")
+    joined = keyed.join(spans, "text_key", "left").select("row", "body", "copies", "found")
     schema = StructType([joined.schema["row"], StructField("spans", ArrayType(ArrayType(LongType()))), StructField("kept", BinaryType())])
     return joined.mapInArrow(cut, schema).select("row.*", "spans", "kept")
 
