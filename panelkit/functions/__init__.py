@@ -8,7 +8,6 @@ from panelkit.functions.scalars import (
     round_half_away,
     round_half_even,
     safe_double,
-    sanitize_name,
     strict_cast,
     to_millions,
     try_year_from_prefixed,
@@ -29,7 +28,6 @@ __all__ = [
     "round_half_away",
     "round_half_even",
     "safe_double",
-    "sanitize_name",
     "strict_cast",
     "to_millions",
     "try_year_from_prefixed",

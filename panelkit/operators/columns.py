@@ -8,7 +8,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions import round_half_away, sanitize_name
+from panelkit.functions import round_half_away
 
 
 def filter_members(df: DataFrame, col: str, values) -> DataFrame:
@@ -45,9 +45,18 @@ def rename_mapped(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
 
 
+#: Blanks and hyphens become underscores; brackets go.
+_NAME_CHARACTERS = str.maketrans(" -", "__", "()")
+
+
+def column_name(label: str) -> str:
+    """The column name of a printed item label."""
+    return label.translate(_NAME_CHARACTERS).lower()
+
+
 def sanitize_columns(df: DataFrame) -> DataFrame:
     """Lower-case names, spaces and hyphens to '_', parentheses removed."""
-    names = [sanitize_name(c) for c in df.columns]
+    names = [column_name(c) for c in df.columns]
     if len(set(names)) != len(names):
         raise ValueError(f"sanitized column names collide: {names}")
     return df.toDF(*names)

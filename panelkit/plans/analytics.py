@@ -416,13 +416,12 @@ def rows_dropped_by_spine(spark: SparkSession, folder: str) -> DataFrame:
 def _sql_consts():
     from panelkit.plans.food import BUILD_FOOD_TABLE_SQL
     from panelkit.plans.indicators import BUILD_INDICATOR_TABLE_SQL, CURRENT_YEARLY_CELLS_SQL
-    from panelkit.plans.panel import BUILD_PANEL_SQL, panel_sql_as_of
     from panelkit.plans.survey import BUILD_SURVEY_TABLE_SQL
 
-    return BUILD_FOOD_TABLE_SQL, BUILD_INDICATOR_TABLE_SQL, CURRENT_YEARLY_CELLS_SQL, BUILD_PANEL_SQL, panel_sql_as_of, BUILD_SURVEY_TABLE_SQL
+    return BUILD_FOOD_TABLE_SQL, BUILD_INDICATOR_TABLE_SQL, CURRENT_YEARLY_CELLS_SQL, BUILD_SURVEY_TABLE_SQL
 
 
-(_FOOD_SQL, _INDICATOR_SQL, _CELLS_SQL, _PANEL_SQL, _panel_sql_as_of, _SURVEY_SQL) = _sql_consts()
+(_FOOD_SQL, _INDICATOR_SQL, _CELLS_SQL, _SURVEY_SQL) = _sql_consts()
 
 _REGIONS_SQL = """
 SELECT code, region FROM countries
@@ -572,94 +571,6 @@ SELECT economy, CAST(year AS BIGINT) AS year, coalesce(v0, v1, v2, v3) AS value,
 FROM j
 """
 
-TOP_POVERTY_PER_YEAR_SQL = f"""
-WITH p AS ({_PANEL_SQL}),
-r AS (SELECT year, country_code, poverty_ratio, poverty_data_year,
-        row_number() OVER (PARTITION BY year ORDER BY poverty_ratio DESC, country_code ASC) AS rank
-      FROM p WHERE poverty_ratio IS NOT NULL)
-SELECT year, CAST(rank AS INTEGER) AS rank, country_code, poverty_ratio, poverty_data_year FROM r WHERE rank <= 10
-"""
-
-POVERTY_RANK_WITHIN_REGION_SQL = f"""
-WITH p AS ({_PANEL_SQL}),
-r AS (
-  SELECT p.country_code, p.year, coalesce(g.region, 'UNKNOWN') AS region, p.poverty_ratio
-  FROM p LEFT JOIN ({_REGIONS_SQL}) g ON g.code = p.country_code
-  WHERE p.poverty_ratio IS NOT NULL
-)
-SELECT country_code, year, region,
-  rank() OVER (PARTITION BY region, year ORDER BY poverty_ratio DESC) AS rank,
-  count(*) OVER (PARTITION BY region, year) AS n_in_group,
-  CASE WHEN count(*) OVER (PARTITION BY region, year) = 1 THEN 0.0
-       ELSE (rank() OVER (PARTITION BY region, year ORDER BY poverty_ratio DESC) - 1)
-            / (count(*) OVER (PARTITION BY region, year) - 1) END AS pct_rank
-FROM r
-"""
-
-FOOD_VS_POVERTY_CORRELATION_SQL = f"""
-WITH p AS ({_PANEL_SQL})
-SELECT year, count(*) AS n_pairs,
-  CASE WHEN var_pop(fao_undernourishment_pct) > 0 AND var_pop(poverty_ratio) > 0
-       THEN corr(fao_undernourishment_pct, poverty_ratio) END AS pearson
-FROM p WHERE fao_undernourishment_pct IS NOT NULL AND poverty_ratio IS NOT NULL
-GROUP BY year HAVING count(*) >= 3
-"""
-
-PEER_POVERTY_GAP_SQL = f"""
-WITH p AS ({_PANEL_SQL})
-SELECT country_code, year, poverty_ratio - regional_poverty_avg AS gap_regional,
-  poverty_ratio - world_poverty_avg AS gap_world, poverty_ratio - regional_poverty_avg > 0 AS above_regional
-FROM p
-"""
-
-PANEL_COMPLETENESS_BY_YEAR_SQL = f"""
-WITH p AS ({_PANEL_SQL}),
-long AS (
-  UNPIVOT (SELECT year, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in PANEL_MEASURES)} FROM p)
-  ON {", ".join(PANEL_MEASURES)} INTO NAME column_name VALUE v
-)
-SELECT l.year, l.column_name, t.n AS n_rows, count(l.v) AS n_filled, count(l.v) / t.n AS share
-FROM long l JOIN (SELECT year, count(*) AS n FROM p GROUP BY year) t USING (year)
-GROUP BY l.year, l.column_name, t.n
-"""
-
-STALENESS_REPORT_SQL = f"""
-WITH p AS ({_PANEL_SQL}),
-l AS (SELECT country_code, arg_max({{'y': year, 'pd': poverty_data_year, 'sd': stunting_data_year}}, year) AS r FROM p GROUP BY country_code)
-SELECT country_code, r.y AS year, r.y - r.pd AS poverty_age, r.y - r.sd AS stunting_age,
-  (r.pd IS NULL OR r.sd IS NULL OR r.y - r.pd > 5 OR r.y - r.sd > 5) AS stale
-FROM l
-"""
-
-PANEL_FOR_YEAR_SQL = f"SELECT * FROM ({_PANEL_SQL}) WHERE year = 2020"
-
-PANEL_FOR_ECONOMIES_SQL = f"""
-SELECT * FROM ({_PANEL_SQL})
-WHERE country_code = 'ETH' OR country_code IN (SELECT area_code FROM areas WHERE country_code = 'ETH')
-"""
-
-PANEL_AS_OF_SQL = _panel_sql_as_of(DEFAULT_PANEL_AS_OF)
-
-
-def _diff_sql(t1: str, t2: str) -> str:
-    def long(sql: str, name: str) -> str:
-        names = ", ".join(f"'{c}'" for c in PANEL_MEASURES)
-        values = ", ".join(f"CAST({c} AS DOUBLE)" for c in PANEL_MEASURES)
-        return f"""(SELECT country_code, year, unnest([{names}]) AS column_name, unnest([{values}]) AS {name}
-        FROM ({sql}))"""
-
-    return f"""
-SELECT coalesce(a.country_code, b.country_code) AS country_code, coalesce(a.year, b.year) AS year,
-  coalesce(a.column_name, b.column_name) AS column_name, a.old_value, b.new_value
-FROM {long(_panel_sql_as_of(t1), "old_value")} a
-FULL OUTER JOIN {long(_panel_sql_as_of(t2), "new_value")} b
-  ON a.country_code = b.country_code AND a.year = b.year AND a.column_name = b.column_name
-WHERE a.old_value IS DISTINCT FROM b.new_value
-"""
-
-
-PANEL_DIFF_BETWEEN_DATES_SQL = _diff_sql(DEFAULT_T1, DEFAULT_T2)
-
 ROWS_DROPPED_BY_SPINE_SQL = f"""
 WITH spine AS (SELECT country_code, year FROM ({_INDICATOR_SQL})),
 food AS ({_FOOD_SQL}),

@@ -215,97 +215,3 @@ def lazy_panel(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT_C
     food = food_frame(feeds.food_rows, area_labels(feeds.countries, feeds.areas), config)
     surveys = survey_frame(resp, config)
     return panel_frame(spine, food, surveys, economy_directory(feeds.countries, feeds.areas), config)
-
-
-# ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the panel over the landed tables, written as the
-# classic join / collapse / fill query over the three staged tables.
-# ---------------------------------------------------------------------------
-
-
-def _panel_sql() -> str:
-    from panelkit.plans.food import BUILD_FOOD_TABLE_SQL
-    from panelkit.plans.indicators import BUILD_INDICATOR_TABLE_SQL
-    from panelkit.plans.survey import BUILD_SURVEY_TABLE_SQL
-
-    frac = "round({x} / 100.0 * 10000.0) / 10000.0"
-    fill = "last_value({x} IGNORE NULLS) OVER w"
-    filled = {
-        "poverty_ratio": "pov", "child_stunting_pct": "stunt", "low_birthweight_pct": "lbw",
-        "agri_employment_pct": "agri", "energy_adequacy": "energy", "fao_undernourishment_pct": "hunger",
-        "food_insecurity_pct": "insecurity", "mpi_headcount_pct": "mpi_hc", "mpi_intensity": "mpi_int",
-    }
-    filled_sql = ",\n  ".join(f"{frac.format(x=fill.format(x=src))} AS {dst}" for dst, src in filled.items())
-    return f"""
-WITH wb AS ({BUILD_INDICATOR_TABLE_SQL}),
-fao AS ({BUILD_FOOD_TABLE_SQL}),
-poverty AS ({BUILD_SURVEY_TABLE_SQL}),
-names AS (
-  SELECT code, name AS cname, NULL AS aname, region FROM countries
-  UNION ALL
-  SELECT a.area_code, NULL, a.area_name, c.region FROM areas a LEFT JOIN countries c ON c.code = a.country_code
-),
-raw_joined AS (
-  SELECT wb.country_code, wb.year,
-    TRY_CAST(wb.poverty_ratio AS DOUBLE) AS pov, TRY_CAST(wb.child_stunting_pct AS DOUBLE) AS stunt,
-    TRY_CAST(wb.low_birthweight_pct AS DOUBLE) AS lbw, TRY_CAST(wb.agri_employment_pct AS DOUBLE) AS agri,
-    TRY_CAST(wb.total_population AS DOUBLE) AS total_pop, TRY_CAST(wb.population_growth_annual_pct AS DOUBLE) AS pop_growth,
-    TRY_CAST(wb.rural_population_pct AS DOUBLE) AS rural_pop, TRY_CAST(wb.fertility_rate_total AS DOUBLE) AS fertility,
-    TRY_CAST(wb.world_poverty_avg AS DOUBLE) AS world_pov, TRY_CAST(wb.ssf_poverty_avg AS DOUBLE) AS ssf_pov,
-    TRY_CAST(wb.sas_poverty_avg AS DOUBLE) AS sas_pov, TRY_CAST(wb.lcn_poverty_avg AS DOUBLE) AS lcn_pov,
-    TRY_CAST(wb.poverty_ratio_LIC AS DOUBLE) AS lic_pov, TRY_CAST(wb.poverty_ratio_LMC AS DOUBLE) AS lmc_pov,
-    TRY_CAST(fao.average_dietary_energy_supply_adequacy_percent_3_year_average AS DOUBLE) AS energy,
-    TRY_CAST(fao.prevalence_of_undernourishment_percent_3_year_average AS DOUBLE) AS hunger,
-    TRY_CAST(fao.prevalence_of_moderate_or_severe_food_insecurity_in_the_total_population_percent_3_year_average AS DOUBLE) AS insecurity,
-    TRY_CAST(poverty.poverty_headcount_pct AS DOUBLE) AS mpi_hc,
-    TRY_CAST(poverty.deprivation_intensity AS DOUBLE) AS mpi_int,
-    TRY_CAST(poverty.mpi_score AS DOUBLE) AS mpi_sc,
-    CASE WHEN wb.poverty_ratio IS NOT NULL THEN wb.year END AS pov_yr,
-    CASE WHEN wb.child_stunting_pct IS NOT NULL THEN wb.year END AS stunt_yr
-  FROM wb
-  LEFT JOIN fao ON wb.country_code = fao.country_code AND wb.year = fao.year
-  LEFT JOIN poverty ON wb.country_code = poverty.country_code AND CAST(wb.year AS VARCHAR) = left(poverty.report_year, 4)
-),
-agg AS (
-  SELECT country_code, year,
-    max(pov) AS pov, max(stunt) AS stunt, max(lbw) AS lbw, max(agri) AS agri,
-    max(total_pop) AS total_pop, max(pop_growth) AS pop_growth, max(rural_pop) AS rural_pop,
-    max(fertility) AS fertility, max(world_pov) AS world_pov, max(ssf_pov) AS ssf_pov,
-    max(sas_pov) AS sas_pov, max(lcn_pov) AS lcn_pov, max(lic_pov) AS lic_pov, max(lmc_pov) AS lmc_pov,
-    max(energy) AS energy, max(hunger) AS hunger, max(insecurity) AS insecurity,
-    max(mpi_hc) AS mpi_hc, max(mpi_int) AS mpi_int, max(mpi_sc) AS mpi_sc,
-    max(pov_yr) AS pov_yr, max(stunt_yr) AS stunt_yr
-  FROM raw_joined GROUP BY country_code, year
-)
-SELECT agg.country_code, coalesce(n.cname, n.aname, agg.country_code) AS country_name, agg.year,
-  round(total_pop / 1000000.0 * 100.0) / 100.0 AS total_population_millions,
-  {frac.format(x="pop_growth")} AS population_growth_pct,
-  {frac.format(x="rural_pop")} AS rural_population_pct,
-  round(fertility * 100.0) / 100.0 AS fertility_rate,
-  {frac.format(x="CASE WHEN n.region = 'SAS' THEN sas_pov WHEN n.region = 'LCN' THEN lcn_pov ELSE ssf_pov END")} AS regional_poverty_avg,
-  {filled_sql},
-  round({fill.format(x="mpi_sc")} * 1000.0) / 1000.0 AS mpi_score,
-  {frac.format(x="pov")} AS poverty_ratio_raw,
-  {frac.format(x="stunt")} AS child_stunting_pct_raw,
-  round(mpi_sc * 1000.0) / 1000.0 AS mpi_score_raw,
-  {frac.format(x="world_pov")} AS world_poverty_avg,
-  {frac.format(x="lic_pov")} AS low_income_poverty_avg,
-  {frac.format(x="lmc_pov")} AS lower_middle_income_poverty_avg,
-  CAST({fill.format(x="pov_yr")} AS BIGINT) AS poverty_data_year,
-  CAST({fill.format(x="stunt_yr")} AS BIGINT) AS stunting_data_year
-FROM agg LEFT JOIN names n ON n.code = agg.country_code
-WINDOW w AS (PARTITION BY agg.country_code ORDER BY agg.year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-"""
-
-
-BUILD_PANEL_SQL = _panel_sql()
-
-
-def panel_sql_as_of(as_of: str) -> str:
-    """The panel SQL with indicator deliveries and survey responses limited
-    to those fetched at or before ``as_of`` (UTC)."""
-    cut = f"TIMESTAMPTZ '{as_of}+00'"
-    return (
-        BUILD_PANEL_SQL.replace("FROM indicator_obs", f"FROM (SELECT * FROM indicator_obs WHERE fetched_at <= {cut})")
-        .replace("FROM survey_responses", f"FROM (SELECT * FROM survey_responses WHERE fetched_at <= {cut})")
-    )

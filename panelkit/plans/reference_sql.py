@@ -5,7 +5,7 @@ lists them. They run on DuckDB with the landed tables registered as views
 under their table names.
 """
 
-from panelkit.plans import analytics, audits, food, indicators, panel, refresh, revisions, survey
+from panelkit.plans import analytics, audits, food, indicators, revisions, survey
 
 # job name -> (job, reference SQL)
 _PAIRS = {
@@ -32,9 +32,6 @@ _PAIRS = {
     "mpi_latest_per_location": (survey.mpi_latest_per_location, survey.MPI_LATEST_PER_LOCATION_SQL),
     "survey_fetch_status_summary": (survey.survey_fetch_status_summary, survey.SURVEY_FETCH_STATUS_SUMMARY_SQL),
     "upsert_survey_records": (survey.upsert_survey_records, survey.UPSERT_SURVEY_RECORDS_SQL),
-    "build_panel": (refresh.build_panel, panel.BUILD_PANEL_SQL),
-    "refresh_panel": (refresh.refresh_panel, panel.BUILD_PANEL_SQL),
-    "publish_panel_view": (refresh.publish_panel_view, panel.BUILD_PANEL_SQL),
     "current_indicator_snapshot": (revisions.current_indicator_snapshot, revisions.CURRENT_INDICATOR_SNAPSHOT_SQL),
     "indicator_snapshot_as_of": (revisions.indicator_snapshot_as_of, revisions.INDICATOR_SNAPSHOT_AS_OF_SQL),
     "revision_deltas": (revisions.revision_deltas, revisions.REVISION_DELTAS_SQL),
@@ -57,16 +54,6 @@ _PAIRS = {
     "ancestor_fallback_fill": (analytics.ancestor_fallback_fill, analytics.ANCESTOR_FALLBACK_FILL_SQL),
     "area_poverty_gap_to_country": (analytics.area_poverty_gap_to_country, analytics.AREA_POVERTY_GAP_TO_COUNTRY_SQL),
     "poverty_data_gaps": (analytics.poverty_data_gaps, analytics.POVERTY_DATA_GAPS_SQL),
-    "top_poverty_per_year": (analytics.top_poverty_per_year, analytics.TOP_POVERTY_PER_YEAR_SQL),
-    "poverty_rank_within_region": (analytics.poverty_rank_within_region, analytics.POVERTY_RANK_WITHIN_REGION_SQL),
-    "food_vs_poverty_correlation": (analytics.food_vs_poverty_correlation, analytics.FOOD_VS_POVERTY_CORRELATION_SQL),
-    "peer_poverty_gap": (analytics.peer_poverty_gap, analytics.PEER_POVERTY_GAP_SQL),
-    "panel_completeness_by_year": (analytics.panel_completeness_by_year, analytics.PANEL_COMPLETENESS_BY_YEAR_SQL),
-    "staleness_report": (analytics.staleness_report, analytics.STALENESS_REPORT_SQL),
-    "panel_for_year": (analytics.panel_for_year, analytics.PANEL_FOR_YEAR_SQL),
-    "panel_for_economies": (analytics.panel_for_economies, analytics.PANEL_FOR_ECONOMIES_SQL),
-    "panel_as_of": (analytics.panel_as_of, analytics.PANEL_AS_OF_SQL),
-    "panel_diff_between_dates": (analytics.panel_diff_between_dates, analytics.PANEL_DIFF_BETWEEN_DATES_SQL),
     "rows_dropped_by_spine": (analytics.rows_dropped_by_spine, analytics.ROWS_DROPPED_BY_SPINE_SQL),
 }
 

@@ -43,9 +43,12 @@ _RAW_ENVELOPE = StructType([StructField("data", ArrayType(StringType()))])
 
 
 def is_json_object(body) -> Column:
-    """True when the text parses as a JSON object ('{}' included)."""
+    """True when the text is one JSON object ('{}' included). The parser
+    stops after the first value, so the text is also read as the only item
+    of an array: anything that follows the object makes that invalid."""
     body = F.col(body) if isinstance(body, str) else body
-    return F.json_object_keys(body).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def is_accepted(status="status", body="body") -> Column:
@@ -77,11 +80,17 @@ def explode_records(accepted: DataFrame, keep: list[str] | None = None) -> DataF
     """
     keep = keep if keep is not None else ["request_key", "fetched_at"]
     envelope = F.from_json(F.col("body"), _RAW_ENVELOPE)
+    typed = parsed = F.from_json(F.col("_raw"), RECORD_SCHEMA)
+    for field in RECORD_SCHEMA.fields:
+        if isinstance(field.dataType, StringType):  # other JSON values would be given as their text
+            value = F.try_variant_get(F.try_parse_json("_raw"), f"$.{field.name}", "variant")
+            is_text = F.schema_of_variant(value) == "STRING"
+            typed = typed.withField(field.name, F.when(is_text, parsed[field.name]))
     return (
         accepted.select(*keep, F.explode(envelope.getField("data")).alias("_raw"))
         .select(
             *keep,
-            F.from_json(F.col("_raw"), RECORD_SCHEMA).alias("record"),
+            typed.alias("record"),
             F.json_object_keys(F.col("_raw")).alias("record_keys"),
         )
     )

@@ -20,6 +20,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -161,7 +162,9 @@ class TableStore:
         """Committed versions, newest first."""
         try:
             m = self.spark.read.parquet(self.manifest_path)
-        except Exception:  # no manifest yet
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             m = self.spark.createDataFrame([], MANIFEST_SCHEMA)
         if name is not None:
             m = m.filter(F.col("table_name") == name)

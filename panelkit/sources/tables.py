@@ -29,10 +29,21 @@ def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def deliveries_path(folder: str, name: str) -> str:
+    """Where a feed lands: ``<name>.parquet`` and later deliveries
+    ``<name>-<suffix>.parquet``, each a file or a folder of files."""
+    return f"{folder.rstrip('/')}/{name}{{,-*}}.parquet"
+
+
+def scan_deliveries(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read everything of a feed that has landed."""
+    return spark.read.parquet(deliveries_path(folder, name))
+
+
 def scan_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Indicator records (series, economy, time, value, fetched_at) with NaN
     values turned into NULL, every record kept."""
-    obs = scan_table(spark, folder, "indicator_obs")
+    obs = scan_deliveries(spark, folder, "indicator_obs")
     return obs.withColumn("value", nan_to_null("value"))
 
 
@@ -44,7 +55,7 @@ class Feeds:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return scan_table(self.spark, self.folder, name)
+        return scan_deliveries(self.spark, self.folder, name)
 
     @property
     def countries(self) -> DataFrame:
