@@ -1,23 +1,16 @@
 """Group statistics that stay distributed when one group is huge.
 
-A window partitioned by a group key, or an exact percentile aggregate,
-holds a whole group in one task. These operators bound the per-task work
-instead:
+A window over a group's rows, or an exact percentile aggregate, holds a
+whole group in one task. These operators bound the per-task work instead:
 
 * :func:`exact_median` narrows each group to a bracket around the middle
   ranks with an approximate quantile sketch, counts the rows below the
   bracket, and sorts only the bracket's distinct values.
-* :func:`rank_desc` ranks by value within a group by splitting the value
-  range of each group into quantile buckets: counts per bucket are prefix-
-  summed, and only one bucket's distinct values are ordered together.
+* :func:`rank_desc` counts the rows of each distinct value before the
+  shuffle and adds the counts up in order of value.
 * :func:`top_k` is a plain ``row_number() <= k`` window: Spark inserts a
   partial group limit before the shuffle, so each map task forwards at most
   k rows per group.
-
-Median and rank first measure the largest group (one small aggregate).
-When it is under ``max_group_rows`` the plain exact form is used (an exact
-percentile aggregate, a rank window), since one task can hold such a group;
-beyond that bound the bounded-memory form takes over.
 """
 
 from __future__ import annotations
@@ -26,30 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-MAX_GROUP_ROWS = 1_000_000
-
-
-def largest_group(df: DataFrame, group: list[str]) -> int:
-    """Row count of the largest group (0 for an empty frame)."""
-    row = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
-    return int(row[0] or 0)
-
-
-def exact_median(
-    df: DataFrame,
-    group: list[str],
-    value: str,
-    accuracy: int = 100_000,
-    out: str = "median",
-    max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
+def exact_median(df: DataFrame, group: list[str], value: str, accuracy: int = 100_000, out: str = "median") -> DataFrame:
     """Exact median of ``value`` per group (NULLs ignored; an even count
     averages the two middle values). Returns group columns, ``n`` and ``out``.
     """
     x = F.col(value)
     vals = df.select(*group, x.alias("__x")).filter(F.col("__x").isNotNull())
-    if largest_group(vals, group) <= max_group_rows:
-        return vals.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.median("__x").alias(out))
     delta = 3.0 / accuracy
     qs = [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)]
     sketch = vals.groupBy(*group).agg(
@@ -91,45 +66,25 @@ def exact_median(
     last = F.col("__below") + F.col("__cum")
     at_k1 = F.when((first <= F.col("__k1")) & (F.col("__k1") <= last), F.col("__x"))
     at_k2 = F.when((first <= F.col("__k2")) & (F.col("__k2") <= last), F.col("__x"))
-    med = ranked.groupBy(*group, "n").agg(((F.max(at_k1) + F.max(at_k2)) / 2.0).alias(out))
-    return med
+    return ranked.groupBy(*group, "n").agg(((F.max(at_k1) + F.max(at_k2)) / 2.0).alias(out))
 
 
-def rank_desc(
-    df: DataFrame,
-    group: list[str],
-    value: str,
-    buckets: int = 64,
-    accuracy: int = 10_000,
-    max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
+def rank_desc(df: DataFrame, group: list[str], value: str) -> DataFrame:
     """Add ``rank`` (1 + rows of the group with a strictly greater value;
     ties share a rank) and ``n_in_group`` to every row with a non-NULL value.
+
+    A task orders one group's distinct values, not its rows, so this suits
+    rounded values. Rows with a NULL group column are left out.
     """
-    x = F.col(value)
-    rows = df.filter(x.isNotNull())
-    if largest_group(rows, group) <= max_group_rows:
-        w = Window.partitionBy(*group)
-        return rows.withColumn("rank", F.rank().over(w.orderBy(x.desc())).cast("long")).withColumn(
-            "n_in_group", F.count(F.lit(1)).over(w)
-        )
-    qs = [i / buckets for i in range(1, buckets)]
-    bounds = rows.groupBy(*group).agg(
-        F.percentile_approx(value, qs, accuracy).alias("__bounds"), F.count(F.lit(1)).alias("n_in_group")
-    )
-    with_b = rows.join(bounds, group, "inner").withColumn(
-        "__bucket", F.size(F.filter(F.col("__bounds"), lambda b: b < x))
-    ).drop("__bounds")
-    per_value = with_b.groupBy(*group, "__bucket", value).agg(F.count(F.lit(1)).alias("__c"))
-    per_bucket = per_value.groupBy(*group, "__bucket").agg(F.sum("__c").alias("__bc"))
-    wb = Window.partitionBy(*group).orderBy(F.col("__bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("__above", F.coalesce(F.sum("__bc").over(wb), F.lit(0)))
-    wv = Window.partitionBy(*group, "__bucket").orderBy(x.desc()).rowsBetween(Window.unboundedPreceding, -1)
-    per_value = per_value.withColumn("__higher", F.coalesce(F.sum("__c").over(wv), F.lit(0)))
-    ranks = per_value.join(per_bucket.select(*group, "__bucket", "__above"), [*group, "__bucket"], "inner").select(
-        *group, "__bucket", value, (F.col("__above") + F.col("__higher") + 1).cast("long").alias("rank")
+    rows = df.filter(F.col(value).isNotNull())
+    whole = Window.partitionBy(*group)
+    higher = whole.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__c")).select(
+        *group, value,
+        (F.coalesce(F.sum("__c").over(higher), F.lit(0)) + 1).alias("rank"),
+        F.sum("__c").over(whole).alias("n_in_group"),
     )
-    return with_b.join(ranks, [*group, "__bucket", value], "inner").drop("__bucket")
+    return rows.join(ranks, [*group, value], "inner")
 
 
 def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:

@@ -14,6 +14,7 @@ from panelkit.operators.joins import LOOKUP_MAX_ROWS, broadcast_if_small
 from panelkit.operators.reshape import pivot_latest
 from panelkit.operators.stats import rank_desc, top_k
 from panelkit.plans.panel import PANEL_MEASURES, lazy_panel
+from panelkit.plans.refresh import current_panel
 from panelkit.sources.store import materialize
 from panelkit.sources.tables import Feeds, economy_directory
 
@@ -155,8 +156,13 @@ def area_poverty_gap_to_country(spark: SparkSession, folder: str) -> DataFrame:
     a = v.join(areas, "economy", "inner").select(
         F.col("economy").alias("area_code"), "country_code", "year", F.col("v").alias("area_poverty")
     )
-    own = v.select(F.col("economy").alias("country_code"), "year", F.col("v").alias("country_poverty"))
-    out = a.join(own, ["country_code", "year"], "inner")
+    # One row per country with areas and year: small enough to broadcast, so
+    # a large country's areas need not meet in one task.
+    countries = f.areas.select(F.col("country_code").alias("economy")).distinct()
+    own = v.join(broadcast_if_small(countries), "economy", "left_semi").select(
+        F.col("economy").alias("country_code"), "year", F.col("v").alias("country_poverty")
+    )
+    out = a.join(broadcast_if_small(own), ["country_code", "year"], "inner")
     return out.select(
         "area_code", "country_code", "year", "area_poverty", "country_poverty",
         (F.col("area_poverty") - F.col("country_poverty")).alias("gap"),
@@ -281,7 +287,7 @@ def approx_indicator_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_poverty_per_year(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k economies with the highest filled poverty ratio each year."""
-    p = lazy_panel(spark, folder).filter(F.col("poverty_ratio").isNotNull())
+    p = current_panel(spark, folder).filter(F.col("poverty_ratio").isNotNull())
     ranked = top_k(p, ["year"], [F.col("poverty_ratio").desc(), F.col("country_code").asc()], k)
     return ranked.select("year", F.col("rank").cast("int"), "country_code", "poverty_ratio", "poverty_data_year")
 
@@ -289,20 +295,17 @@ def top_poverty_per_year(spark: SparkSession, folder: str, k: int = 10) -> DataF
 def poverty_rank_within_region(spark: SparkSession, folder: str) -> DataFrame:
     """Rank of each economy's filled poverty ratio within its region and year."""
     f = Feeds(spark, folder)
-    p = lazy_panel(spark, folder).filter(F.col("poverty_ratio").isNotNull())
+    p = current_panel(spark, folder).select("country_code", "year", "poverty_ratio")
     regions = economy_directory(f.countries, f.areas).select(F.col("code").alias("country_code"), "region").distinct()
     p = p.join(regions, "country_code", "left").withColumn("region", F.coalesce(F.col("region"), F.lit("UNKNOWN")))
-    # The ranking measures its largest group before choosing a plan, so its
-    # input is written once instead of computing the panel twice.
-    ranked_input = materialize(p.select("country_code", "year", "region", "poverty_ratio"), "rank-input")
-    r = rank_desc(ranked_input, ["region", "year"], "poverty_ratio")
+    r = rank_desc(p, ["region", "year"], "poverty_ratio")
     pct = F.when(F.col("n_in_group") == 1, F.lit(0.0)).otherwise((F.col("rank") - 1) / (F.col("n_in_group") - 1))
     return r.select("country_code", "year", "region", "rank", "n_in_group", pct.alias("pct_rank"))
 
 
 def food_vs_poverty_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of undernourishment and poverty across economies per year."""
-    p = lazy_panel(spark, folder).filter(
+    p = current_panel(spark, folder).filter(
         F.col("fao_undernourishment_pct").isNotNull() & F.col("poverty_ratio").isNotNull()
     )
     out = p.groupBy("year").agg(
@@ -317,7 +320,7 @@ def food_vs_poverty_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def peer_poverty_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Filled poverty ratio minus the regional and the world benchmark."""
-    p = lazy_panel(spark, folder)
+    p = current_panel(spark, folder)
     gr = F.col("poverty_ratio") - F.col("regional_poverty_avg")
     return p.select(
         "country_code", "year", gr.alias("gap_regional"),
@@ -328,17 +331,16 @@ def peer_poverty_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_completeness_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per year and panel column: rows, filled rows and their share."""
-    p = lazy_panel(spark, folder)
-    long = p.select("year", *[F.col(c).cast("double").alias(c) for c in PANEL_MEASURES]).unpivot(
-        ["year"], PANEL_MEASURES, "column_name", "v"
+    counted = current_panel(spark, folder).groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.count(c).alias(c) for c in PANEL_MEASURES]
     )
-    out = long.groupBy("year", "column_name").agg(F.count(F.lit(1)).alias("n_rows"), F.count("v").alias("n_filled"))
-    return out.withColumn("share", F.col("n_filled") / F.col("n_rows"))
+    long = counted.unpivot(["year", "n_rows"], PANEL_MEASURES, "column_name", "n_filled")
+    return long.select("year", "column_name", "n_rows", "n_filled", (F.col("n_filled") / F.col("n_rows")).alias("share"))
 
 
 def staleness_report(spark: SparkSession, folder: str, max_age: int = 5) -> DataFrame:
     """Age of the displayed poverty and stunting values in each economy's latest year."""
-    p = lazy_panel(spark, folder)
+    p = current_panel(spark, folder)
     latest = p.groupBy("country_code").agg(
         F.max_by(F.struct("year", "poverty_data_year", "stunting_data_year"), "year").alias("r")
     )
@@ -351,18 +353,16 @@ def staleness_report(spark: SparkSession, folder: str, max_age: int = 5) -> Data
 
 
 def panel_for_year(spark: SparkSession, folder: str, year: int = 2020) -> DataFrame:
-    """Panel rows of one year; fills and data years still use the full
-    history (the year filter stays above the fill window)."""
-    return lazy_panel(spark, folder).filter(F.col("year") == year)
+    """Panel rows of one year; fills and data years use the full history."""
+    return current_panel(spark, folder).filter(F.col("year") == year)
 
 
 def panel_for_economies(spark: SparkSession, folder: str, codes: tuple[str, ...] = ("ETH",)) -> DataFrame:
-    """Panel rows of the chosen countries and of their areas. The filter is
-    on the window's partition key, so Spark may push it to the inputs."""
+    """Panel rows of the chosen countries and of their areas."""
     f = Feeds(spark, folder)
     wanted = f.areas.filter(F.col("country_code").isin(list(codes))).select(F.col("area_code").alias("country_code"))
     wanted = wanted.unionByName(spark.createDataFrame([(c,) for c in codes], "country_code string")).distinct()
-    return lazy_panel(spark, folder).join(wanted, "country_code", "left_semi")
+    return current_panel(spark, folder).join(wanted, "country_code", "left_semi")
 
 
 def panel_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_PANEL_AS_OF) -> DataFrame:
@@ -371,17 +371,22 @@ def panel_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_PANEL_AS_
 
 
 def panel_diff_between_dates(spark: SparkSession, folder: str, t1: str = DEFAULT_T1, t2: str = DEFAULT_T2) -> DataFrame:
-    """Panel cells that differ between the panels published at t1 and t2."""
-
-    def cells(t: str, name: str) -> DataFrame:
-        p = lazy_panel(spark, folder, as_of=t)
-        return p.select("country_code", "year", *[F.col(c).cast("double").alias(c) for c in PANEL_MEASURES]).unpivot(
-            ["country_code", "year"], PANEL_MEASURES, "column_name", name
+    """Panel cells that differ between the panels published at t1 and t2.
+    Whole rows are joined, and only the cells that differ become rows."""
+    key = ["country_code", "year"]
+    old, new = (
+        lazy_panel(spark, folder, as_of=t).select(*key, F.struct(*PANEL_MEASURES).alias(name)) for t, name in ((t1, "old"), (t2, "new"))
+    )
+    cells = F.array(*[
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"old.{c}").cast("double").alias("old_value"),
+            F.col(f"new.{c}").cast("double").alias("new_value"),
         )
-
-    a, b = cells(t1, "old_value"), cells(t2, "new_value")
-    d = a.join(b, ["country_code", "year", "column_name"], "full_outer")
-    return d.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        for c in PANEL_MEASURES
+    ])
+    differ = F.filter(cells, lambda cell: ~cell["old_value"].eqNullSafe(cell["new_value"]))
+    return old.join(new, key, "full_outer").select(*key, F.inline(differ))
 
 
 def rows_dropped_by_spine(spark: SparkSession, folder: str) -> DataFrame:

@@ -205,11 +205,17 @@ def indicator_long_table(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_observations(feeds.observations, feeds.catalogue)
 
 
-def indicator_wide_table(spark: SparkSession, folder: str, series: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Current cells of a series list pivoted strictly to one column per series,
-    for every economy text and year."""
+def indicator_wide_table(spark: SparkSession, folder: str, series: list[str] | None = None) -> DataFrame:
+    """Current cells of a list of series ids pivoted strictly to one column
+    per series, for every economy text and year. The catalogue names the
+    columns."""
     feeds = Feeds(spark, folder)
-    return wide_cells(feeds.observations, list(series or DEFAULT_CONFIG.series), None, strict=True)
+    series = series or DEFAULT_CONFIG.series_ids
+    listed = feeds.catalogue.filter(F.col("series_id").isin(series) & F.col("metric_name").isNotNull())
+    names = dict(listed.select("series_id", "metric_name").distinct().collect())  # a row per chosen series
+    if unknown := [s for s in series if s not in names]:
+        raise ValueError(f"series without a name in the catalogue: {', '.join(unknown)}")
+    return wide_cells(feeds.observations, [(s, names[s]) for s in series], None, strict=True)
 
 
 def benchmark_table(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -219,14 +225,14 @@ def benchmark_table(spark: SparkSession, folder: str, config: PanelConfig = DEFA
 
 def fill_forward_metrics(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The wide table with each default metric carried forward within its economy."""
-    wide = indicator_wide_table(spark, folder, list(config.series))
+    wide = wide_cells(Feeds(spark, folder).observations, list(config.series))
     return fill_forward(wide, config.metric_names, ["country_code"])
 
 
 def metric_data_years(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per economy, year and default metric: the year the carried-forward
     value was observed in, and its age in years."""
-    wide = indicator_wide_table(spark, folder, list(config.series))
+    wide = wide_cells(Feeds(spark, folder).observations, list(config.series))
     by = ["country_code"]
     years = wide.select(
         "country_code", "year", *[last_observed_period(m, by).alias(m) for m in config.metric_names]

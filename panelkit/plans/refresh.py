@@ -28,7 +28,7 @@ from panelkit.plans.survey import (
     survey_frame,
 )
 from panelkit.sources.store import TableStore, dataset_root
-from panelkit.sources.tables import Feeds, economy_directory, focus_economies
+from panelkit.sources.tables import Feeds, deliveries_path, economy_directory, focus_economies
 
 LOG = logging.getLogger("panelkit.refresh")
 
@@ -37,6 +37,7 @@ FOOD_TABLE = "food_table"
 SURVEY_TABLE = "survey_table"
 SURVEY_REJECTED = "survey_rejected"
 PANEL_TABLE = "panel"
+PANEL_INPUTS = "panel_inputs"
 PANEL_VIEW = "panel_view"
 
 STAGE_COUNTS_SCHEMA = StructType(
@@ -139,6 +140,8 @@ class Refresh:
 
     def run(self) -> DataFrame:
         self.pending = []
+        # Listed first: what lands during the run makes the panel out of date.
+        self._write(landed_files(self.spark, self.feeds.folder), PANEL_INPUTS)
         ind = self.stage_indicators()
         food = self.stage_food()
         survey = self.stage_survey()
@@ -158,6 +161,25 @@ def published_panel(spark: SparkSession, folder: str, root: str | None = None) -
     return TableStore(spark, root or dataset_root(spark, folder)).publish_view(PANEL_TABLE, PANEL_VIEW)
 
 
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Path, size and time of change of every file that the panel is built
+    from. Their contents are not read."""
+    tables = ("countries", "areas", "indicator_obs", "food_rows", "survey_responses")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([deliveries_path(folder, t) for t in tables])
+    return files.select("path", "length", "modificationTime")
+
+
+def current_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The published panel; it is refreshed first if its input files are not
+    those that it was built from."""
+    refresh = Refresh(spark, folder)
+    if refresh.store.exists(PANEL_INPUTS):
+        landed, used = landed_files(spark, folder), refresh.store.read(PANEL_INPUTS)
+        if landed.exceptAll(used).isEmpty() and used.exceptAll(landed).isEmpty():
+            return refresh.store.read(PANEL_TABLE)
+    return refresh.run()
+
+
 def refresh_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the three staged tables and republish the panel; returns the
     published panel."""

@@ -89,8 +89,10 @@ def test_nowcast_follows_the_recent_trend(spark, data_dir):
     row = out[out["n_points"] >= 3].iloc[0]
     cells = indicators.indicator_long_table(spark, data_dir).filter(
         (F.col("indicator") == "poverty_ratio") & (F.col("country_code") == row["economy"]) & F.col("value").isNotNull()
-    ).toPandas().sort_values("year").tail(5)
-    slope, intercept = np.polyfit(cells["year"].astype(float), cells["value"], 1)
+    ).toPandas()
+    age = row["base_year"] - cells["year"]
+    # polyfit squares its weights
+    slope, intercept = np.polyfit(cells["year"].astype(float), cells["value"], 1, w=np.sqrt(0.5 ** (age / 3.0)))
     expected = min(max(intercept + slope * (row["base_year"] + 1), 0.0), 100.0)
     assert row["forecast"] == pytest.approx(expected, rel=1e-6, abs=1e-6)
 

@@ -223,24 +223,31 @@ def test_exact_median_matches_brute_force(spark):
             rows.append((g, float(rnd.randint(0, 3)) if g == "ties" else rnd.gauss(0, 1)))
     rows.append(("hot", None))
     df = spark.createDataFrame(rows, "g string, x double")
-    for bound in (10, 10_000_000):
-        got = {r.g: r.median for r in exact_median(df, ["g"], "x", accuracy=1000, max_group_rows=bound).collect()}
+    for accuracy in (1000, 100_000):
+        got = {r.g: r.median for r in exact_median(df, ["g"], "x", accuracy=accuracy).collect()}
         for g in ("hot", "small", "even", "ties"):
             vals = [x for gg, x in rows if gg == g and x is not None]
-            assert got[g] == pytest.approx(_brute_median(vals), abs=1e-12), (g, bound)
+            assert got[g] == pytest.approx(_brute_median(vals), abs=1e-12), (g, accuracy)
+
+
+def test_median_and_rank_of_one_very_large_group(spark):
+    n = 2_000_001
+    df = spark.range(n).select(F.lit("hot").alias("g"), (F.col("id") * 7 % n).cast("double").alias("x"))
+    assert exact_median(df, ["g"], "x").collect() == [Row(g="hot", n=n, median=1_000_000.0)]
+    tens = df.withColumn("x", F.floor(F.col("x") / 1000).cast("double"))
+    lowest = rank_desc(tens, ["g"], "x").filter("x = 0").agg(F.count("x"), F.min("rank"), F.max("rank"), F.max("n_in_group")).first()
+    assert tuple(lowest) == (1000, n - 999, n - 999, n)
 
 
 def test_rank_desc_matches_brute_force(spark):
     rnd = random.Random(5)
     rows = [("r1" if i % 3 else "r2", 2020, f"e{i}", float(rnd.randint(0, 50))) for i in range(900)]
     df = spark.createDataFrame(rows, "region string, year int, code string, v double")
-    for bound in (10, 10_000_000):
-        ranked = rank_desc(df, ["region", "year"], "v", buckets=8, accuracy=100, max_group_rows=bound)
-        got = {r.code: (r.rank, r.n_in_group) for r in ranked.collect()}
-        for region in ("r1", "r2"):
-            group = [(c, v) for rg, _, c, v in rows if rg == region]
-            for c, v in group:
-                assert got[c] == (1 + sum(1 for _, w in group if w > v), len(group)), bound
+    got = {r.code: (r.rank, r.n_in_group) for r in rank_desc(df, ["region", "year"], "v").collect()}
+    for region in ("r1", "r2"):
+        group = [(c, v) for rg, _, c, v in rows if rg == region]
+        for c, v in group:
+            assert got[c] == (1 + sum(1 for _, w in group if w > v), len(group))
 
 
 def test_top_k_is_total_and_bounded(spark):

@@ -3,13 +3,14 @@ reruns that publish the same panel. The broken input below (a malformed
 year on a mapped food row) is made up for the test."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelkit.plans.panel import lazy_panel
-from panelkit.plans.refresh import FOOD_TABLE, INDICATOR_TABLE, PANEL_TABLE, SURVEY_TABLE, Refresh
+from panelkit.plans.refresh import FOOD_TABLE, INDICATOR_TABLE, PANEL_TABLE, SURVEY_TABLE, Refresh, current_panel
 from panelkit.sources.tables import TABLE_NAMES
 
 
@@ -122,3 +123,18 @@ def test_stage_row_counts_match_direct_counts(spark, small_dir, store_root):
         survey_frame(f.survey_responses).count(),
         rejected_responses(f.survey_responses).count(),
     )
+
+
+def test_readers_refresh_the_panel_only_when_files_changed(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "landed")
+    shutil.copytree(small_dir, folder)
+    store = Refresh(spark, folder).store
+    for _ in range(2):
+        assert same(current_panel(spark, folder), lazy_panel(spark, folder))
+    assert store.versions("panel").count() == 1
+    # Made up for the test: every poverty value is revised upwards.
+    obs = spark.read.parquet(f"{folder}/indicator_obs.parquet").filter("series = 'SI.POV.DDAY' and economy <> 'WLD'")
+    later = F.col("fetched_at") + F.expr("interval 9 years")
+    obs.withColumns({"fetched_at": later, "value": F.col("value") + 1}).write.parquet(f"{folder}/indicator_obs-2.parquet")
+    assert same(current_panel(spark, folder), lazy_panel(spark, folder))
+    assert store.versions("panel").count() == 2
