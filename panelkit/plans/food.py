@@ -141,7 +141,7 @@ def food_conflict_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Food cells where several rows compete for one (area, item, end year),
     with the value the food load keeps (first non-missing in file order)."""
     rows = Feeds(spark, folder).food_rows
-    v = missing_to_null("value", ("", "NA"))
+    v = missing_to_null("value", DEFAULT_CONFIG.food_missing_tokens)
     rows = rows.select(
         "area", "item", "year", try_year_from_range_end("year").alias("end_year"), v.alias("v"), file_order().alias("ord")
     ).filter(F.col("end_year").isNotNull())
@@ -259,7 +259,7 @@ FOOD_CONFLICT_AUDIT_SQL = """
 WITH r AS (
   SELECT area, item, year, source_file, line_no,
     TRY_CAST(CASE WHEN contains(year, '-') THEN right(year, 4) ELSE year END AS BIGINT) AS end_year,
-    CASE WHEN value IS NULL OR value IN ('', 'NA') THEN NULL ELSE value END AS v
+    CASE WHEN value IS NULL OR value IN ('', 'NA', 'N/A', 'null') THEN NULL ELSE value END AS v
   FROM food_rows
 )
 SELECT area, item, end_year, count(*) AS n_rows, count(DISTINCT v) AS n_distinct_values,

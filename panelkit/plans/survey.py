@@ -182,13 +182,10 @@ def mpi_latest_per_location(spark: SparkSession, folder: str) -> DataFrame:
     recs = recs.filter((F.col("admin_level") == 0) & prefix.rlike(r"^[0-9]{4}$")).withColumn(
         "period_year", prefix.cast("long")
     )
-    best = recs.groupBy("request_key").agg(F.max("period_year").alias("period_year"))
-    recs = recs.join(best, ["request_key", "period_year"], "left_semi")
-    return recs.groupBy("request_key", "period_year").agg(
-        F.max("mpi").alias("mpi"),
-        F.max("headcount_ratio").alias("headcount_ratio"),
-        F.max("intensity_of_deprivation").alias("intensity_of_deprivation"),
-    )
+    measures = ["mpi", "headcount_ratio", "intensity_of_deprivation"]
+    yearly = recs.groupBy("request_key", "period_year").agg(*[F.max(m).alias(m) for m in measures])
+    latest = yearly.groupBy("request_key").agg(F.max(F.struct("period_year", *measures)).alias("latest"))
+    return latest.select("request_key", "latest.*")
 
 
 def survey_period_anomalies(spark: SparkSession, folder: str) -> DataFrame:
