@@ -94,7 +94,20 @@ def test_nowcast_follows_the_recent_trend(spark, data_dir):
     # polyfit squares its weights
     slope, intercept = np.polyfit(cells["year"].astype(float), cells["value"], 1, w=np.sqrt(0.5 ** (age / 3.0)))
     expected = min(max(intercept + slope * (row["base_year"] + 1), 0.0), 100.0)
-    assert row["forecast"] == pytest.approx(expected, rel=1e-6, abs=1e-6)
+    assert row["trend_forecast"] == pytest.approx(expected, rel=1e-6, abs=1e-6)
+
+
+def test_nowcast_leans_on_figures_that_predicted_well(spark):
+    # Made up: poverty is twice the figure in the latest year and erratic before.
+    economies = {"A": (10.0, 50.0), "B": (20.0, 10.0), "C": (30.0, 90.0), "D": (5.0, 40.0)}
+    values = [(e, y, v) for e, (x, before) in economies.items() for y, v in ((2010, before), (2011, 2 * x))]
+    values = spark.createDataFrame([*values, ("E", 2011, 33.0)], "economy string, year long, v double")
+    figures = spark.createDataFrame([(e, "f", x) for e, (x, _) in economies.items()], "economy string, figure string, x double")
+    got = {r.economy: r.forecast for r in models.nowcast_with_figures(values, figures).collect()}
+    assert got == pytest.approx({"A": 20.0, "B": 40.0, "C": 60.0, "D": 10.0, "E": 33.0})
+    alone = models.nowcast_with_figures(values, figures.limit(0)).collect()
+    assert all(r.forecast == r.trend_forecast for r in alone) and len(alone) == 5
+    assert models.nowcast_with_figures(values.limit(0), figures).count() == 0
 
 
 def test_clusters_cover_every_profile(spark, data_dir):
