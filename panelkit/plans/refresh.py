@@ -130,13 +130,11 @@ class Refresh:
     def publish_panel(self, indicators: DataFrame, food: DataFrame, surveys: DataFrame) -> DataFrame:
         f = self.feeds
         panel = panel_frame(indicators, food, surveys, economy_directory(f.countries, f.areas), self.config)
-        res = self._write(panel, PANEL_TABLE)
+        self._write(panel, PANEL_TABLE)
         if self.pending is not None:
             self.store.commit(self.pending)
             self.pending = []
-        published = self.spark.read.parquet(res.path)
-        published.createOrReplaceTempView(PANEL_VIEW)
-        return published
+        return self.store.publish_view(PANEL_TABLE, PANEL_VIEW)
 
     def run(self) -> DataFrame:
         self.pending = []
@@ -155,9 +153,9 @@ class Refresh:
 
 
 def published_panel(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Point the session view ``panel_view`` at the last committed panel of
+    """Point the view ``panel_view`` at the last committed panel of
     ``folder`` (found through the store's manifest) and return it; use it
-    in a new session to read what a finished refresh published."""
+    where the catalogue is not kept between applications."""
     return TableStore(spark, root or dataset_root(spark, folder)).publish_view(PANEL_TABLE, PANEL_VIEW)
 
 

@@ -80,7 +80,9 @@ def test_published_panel_is_found_again(spark, small_dir, store_root):
     from panelkit.plans.refresh import published_panel
 
     panel = Refresh(spark, small_dir, root=store_root).run()
-    spark.catalog.dropTempView("panel_view")
+    other = spark.newSession()
+    assert other.table("panel_view").count() == panel.count() > 0
+    spark.sql("drop view panel_view")
     assert same(published_panel(spark, small_dir, store_root), panel)
     assert same(spark.table("panel_view"), panel)
 
