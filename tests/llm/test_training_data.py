@@ -179,6 +179,32 @@ def test_next_byte_probabilities_sum_to_one(docs):
         assert abs((10 ** tree.score(codes)).sum() - 1) < 1e-9
 
 
+def test_long_contexts_stay_beside_any_amount_of_other_text(spark):
+    text = " ".join(random.Random(6).choice(["1-----a", "2-----b"]) for _ in range(400)).encode()
+    keys, n = np.unique(suffix_tree.grams([text])[0], return_counts=True)
+    counts = [*zip(keys.tolist(), n.tolist(), n.tolist(), strict=True), (int.from_bytes(b"zzzzzzzz", "big"), 10**12, 10**12)]
+    got = {r.key: r.log_p for r in suffix_tree.gram_scores(spark.createDataFrame(counts, "key long, n long, uses long")).collect()}
+    assert all(got[int.from_bytes(run, "big")] > np.log10(0.9) for run in (b" 1-----a", b" 2-----b"))
+
+
+def test_a_rare_language_scores_alike_beside_more_text(spark, monkeypatch):
+    """Other text of any size takes no states from a small, well attested language."""
+    rng = random.Random(5)
+    rare = [(i, " ".join(rng.choice(["qalunaaq", "qalunerit", "zuqarpoq", "zuqallu"]) for _ in range(60)), True) for i in range(20)]
+    common = [(i, " ".join(words(i, 1000)), True) for i in range(100, 300)]
+    asked = [(-1, "qalunaaq zuqarpoq qalunerit zuqallu", False)]
+
+    def score(rows):
+        docs = spark.createDataFrame(rows + asked, "doc_id long, text string, learnt boolean")
+        return suffix_tree.score_texts(docs, F.col("learnt")).filter("doc_id = -1").first()["score"]
+
+    alone = score(rare)
+    beside = score(rare + common)
+    assert beside > alone - 4
+    monkeypatch.setattr(suffix_tree, "CORE", 50)
+    assert abs(score(rare + common) - beside) < 1e-6
+
+
 def test_classifier_on_held_out_labels(spark, data_dir):
     scores = quality_classifier.document_quality(spark, data_dir).filter("held_out")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
