@@ -2,8 +2,9 @@
 
 Menus, footers and boxes are the parts of a page that its site repeats. So
 every container element is hashed with all its text, the hashes are counted
-per host, and a container that recurs on many of the host's pages goes. On
-hosts with few pages, element names and classes tell the same parts.
+per host, and a container that recurs around many different contents goes. An
+article under several addresses is one content, so it is no template. On hosts
+with few pages, element names and classes tell the same parts.
 """
 
 from __future__ import annotations
@@ -120,22 +121,27 @@ def extract_main_text(pages: DataFrame, least_pages: int = 5, least_share: float
     with ``text``, the page's main text (empty if it has none).
 
     A container belongs to the template of a host if it occurs on at least
-    ``least_pages`` of its pages and ``least_share`` of them; so a host's
+    ``least_pages`` of its pages and ``least_share`` of them, where pages with
+    the same main text (by element names) count once; so a host's
     template is no larger than some ten pages' containers. Paragraphs and
     headings are never counted, so a passage that articles share stays. A
     null html is empty; pages without a url form one host; repeated rows
-    count as pages and get equal texts; no rows give no rows.
+    get equal texts; no rows give no rows.
     """
     own = [c for c in pages.columns if c not in ("html", "text")]
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[^:/?#]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
     def containers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(h, key) for h, page in zip(batch["host"], batch["html"], strict=True) for key in (0, *page_text(page or "")[1])]
-            yield pd.DataFrame(found, columns=["host", "container"])
-
-    counted = pages.select(host.alias("host"), "html").mapInPandas(containers, "host string, container long")
-    counted = materialize(counted.groupBy("host", "container").count(), "containers")
+            found = []
+            for host, page in zip(batch["host"], batch["html"], strict=True):
+                text, keys = page_text(page or "")
+                content = int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+                found += [(host, key, content) for key in (0, *keys)]
+            yield pd.DataFrame(found, columns=["host", "container", "content"])
+
+    counted = pages.select(host.alias("host"), "html").mapInPandas(containers, "host string, container long, content long")
+    counted = materialize(counted.groupBy("host", "container").agg(F.countDistinct("content").alias("count")), "containers")
     sizes = counted.filter("container = 0").select("host", F.col("count").alias("pages"))
     templates = (
         counted.filter(F.col("container") != 0).filter(F.col("count") >= least_pages).join(sizes, "host")

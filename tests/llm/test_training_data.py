@@ -205,6 +205,13 @@ def test_a_rare_language_scores_alike_beside_more_text(spark, monkeypatch):
     assert abs(score(rare + common) - beside) < 1e-6
 
 
+def test_an_article_under_many_addresses_keeps_its_text(spark):
+    page = "<ul><li>Home</ul><article><h1>T {0}</h1><div><p>Body {0}</div><table><tr><td>Cell {0}</table></article><div>Shown {1} times</div>"
+    rows = [(i, f"http://h.org/a?from={i}", page.format(max(i, 10), i)) for i in range(60)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: "T {0}\nBody {0}\nCell {0}".format(max(i, 10)) for i in range(60)}
+
+
 def test_classifier_on_held_out_labels(spark, data_dir):
     scores = quality_classifier.document_quality(spark, data_dir).filter("held_out")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
