@@ -43,6 +43,11 @@ NOT_ARTICLE = frozenset(
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
+#: Containers with at least this share of all places, and so many at least, are
+#: common.
+COMMON = 1e-5
+COMMON_PLACES = 1000
+
 
 def named_away(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element's name, class, id or role says it is not article text."""
@@ -116,52 +121,59 @@ def page_text(page: str, template: frozenset[int] = frozenset()) -> tuple[str, s
     return "\n".join(text for text, mark in blocks if mark == best), hashes
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.1) -> DataFrame:
+def extract_main_text(pages: DataFrame, least_pages: int = 5) -> DataFrame:
     """Columns of ``pages`` (page_id, url, html and any others) but the html,
     with ``text``, the page's main text (empty if it has none).
 
     A container belongs to the template of a host if it occurs on at least
-    ``least_pages`` of its pages and ``least_share`` of them, where pages with
-    the same main text (by element names) count once; so a host's
-    template is no larger than some ten pages' containers. Paragraphs and
-    headings are never counted, so a passage that articles share stays. A
-    null html is empty; pages without a url form one host; repeated rows
-    get equal texts; no rows give no rows.
+    ``least_pages`` of its pages, however many the host has; pages with the
+    same main text (by element names) count once. Paragraphs and headings are
+    never counted, so a passage that articles share stays. A null html is
+    empty; pages without a url form one host; repeated rows get equal texts;
+    no rows give no rows.
     """
     own = [c for c in pages.columns if c not in ("html", "text")]
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[^:/?#]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
+    page_key = F.xxhash64("url", "html")
 
     def containers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for host, page in zip(batch["host"], batch["html"], strict=True):
+            for host, page_key, page in zip(batch["host"], batch["page_key"], batch["html"], strict=True):
                 text, keys = page_text(page or "")
                 content = int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
-                found += [(host, key, content) for key in (0, *keys)]
-            yield pd.DataFrame(found, columns=["host", "container", "content"])
+                found += [(host, page_key, key, content) for key in keys]
+            yield pd.DataFrame(found, columns=["host", "page_key", "container", "content"])
 
-    counted = pages.select(host.alias("host"), "html").mapInPandas(containers, "host string, container long, content long")
-    counted = materialize(counted.groupBy("host", "container").agg(F.countDistinct("content").alias("count")), "containers")
-    sizes = counted.filter("container = 0").select("host", F.col("count").alias("pages"))
+    held = pages.select(host.alias("host"), page_key.alias("page_key"), "html").mapInPandas(
+        containers, "host string, page_key long, container long, content long"
+    )
+    held = materialize(held, "containers")
+    counted = held.groupBy("host", "container").agg(F.countDistinct("content").alias("contents"), F.count("content").alias("places"))
+    counted = materialize(counted.filter((F.col("contents") >= least_pages) | (F.col("places") >= COMMON_PLACES)), "recurring-containers")
+
+    # Containers with many places go to every task, 1 / COMMON at most; the
+    # others are joined, and no key has many rows.
+    common = F.col("places") >= max(COMMON_PLACES, COMMON * held.count())
+    recurs = F.col("contents") >= least_pages
+    everywhere = F.broadcast(counted.filter(common).select("host", "container", recurs.alias("recurs")))
+    marked = held.select("host", "page_key", "container").join(everywhere, ["host", "container"], "left")
+    rarer = marked.filter("recurs is null").join(counted.filter(~common & recurs).select("host", "container"), ["host", "container"], "left_semi")
     templates = (
-        counted.filter(F.col("container") != 0).filter(F.col("count") >= least_pages).join(sizes, "host")
-        .filter(F.col("count") >= least_share * F.col("pages")).groupBy(F.col("host").alias("template_host"))
-        .agg(F.collect_list("container").alias("template"))
+        marked.filter("recurs").unionByName(rarer).groupBy(F.col("page_key").alias("template_page"))
+        .agg(F.collect_set("container").alias("template"))
     )
 
     @F.pandas_udf("string")
     def main_text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for html, template in batches:
-            sets: dict[bytes, frozenset[int]] = {}
-            texts = []
-            for page, keys in zip(html, template, strict=True):
-                name = b"" if keys is None else keys.tobytes()
-                if name not in sets:
-                    sets[name] = frozenset() if keys is None else frozenset(keys.tolist())
-                texts.append(page_text(page or "", sets[name])[0])
+            texts = [
+                page_text(page or "", frozenset() if keys is None else frozenset(keys.tolist()))[0]
+                for page, keys in zip(html, template, strict=True)
+            ]
             yield pd.Series(texts, dtype=object)
 
-    return pages.withColumn("page_host", host).join(templates, F.col("page_host") == F.col("template_host"), "left").select(
+    return pages.withColumn("page_key", page_key).join(templates, F.col("page_key") == F.col("template_page"), "left").select(
         *[pages[f"`{c}`"] for c in own], main_text("html", "template").alias("text")
     )
 

@@ -212,6 +212,15 @@ def test_an_article_under_many_addresses_keeps_its_text(spark):
     assert {r.page_id: r.text for r in got} == {i: "T {0}\nBody {0}\nCell {0}".format(max(i, 10)) for i in range(60)}
 
 
+def test_a_box_on_few_of_many_pages_is_template(spark, monkeypatch):
+    page = "<div><p>Text {0}</div><div>Section {1}</div>"
+    rows = [(i, "http://h.org/", page.format(i, i % 20)) for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for common in (1000, 8):
+        monkeypatch.setattr(main_text, "COMMON_PLACES", common)
+        assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {i: f"Text {i}" for i in range(200)}
+
+
 def test_classifier_on_held_out_labels(spark, data_dir):
     scores = quality_classifier.document_quality(spark, data_dir).filter("held_out")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
