@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.mixing import mixed_documents
+from panelkit.llm.mixing import mixed_documents, word_count
 from panelkit.llm.near_texts import link_texts
 from panelkit.llm.packing import pack_documents
 from panelkit.llm.quality_classifier import score_quality
@@ -30,10 +30,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest
-    id. Documents without an id can't be told apart and all stay."""
-    first = link_texts(docs.select("doc_id", "text")).filter("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter("doc_id is null"))
+    id if any has one. Texts are told apart by themselves, so ids may be
+    missing or repeated. Documents without words all stay."""
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    texts = keyed.filter(word_count(F.col("text")) > 0).select(F.col("text_key").alias("doc_id"), "text").dropDuplicates(["doc_id"])
+    links = link_texts(materialize(texts, "different-texts")).select(F.col("doc_id").alias("text_key"), "component_id")
+    by_id = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    first = (
+        keyed.groupBy("text_key").agg(F.min(by_id).alias("first")).join(links, "text_key")
+        .groupBy("component_id").agg(F.min("first").alias("first")).select("first.*")
+    )
+    same = (keyed["text_key"] == first["text_key"]) & keyed["doc_id"].eqNullSafe(first["doc_id"])
+    kept = keyed.join(first, same, "left_semi").dropDuplicates(["text_key"]).drop("text_key")
+    return kept.unionByName(docs.filter(word_count(F.col("text")) == 0))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

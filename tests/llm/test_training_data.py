@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelkit.llm import archives, main_text, mixing, near_texts, near_vectors, packing, quality_classifier, quality_rules, repeats, suffix_tree
 from panelkit.llm.components import connected_components
 
@@ -221,6 +222,13 @@ def test_a_box_on_few_of_many_pages_is_template(spark, monkeypatch):
         assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {i: f"Text {i}" for i in range(200)}
 
 
+def test_one_copy_of_each_text_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(words(i, 80)) for i in (11, 12, 13))
+    rows = [(None, a), (None, a), (None, b), (4, b), (3, b + " more"), (5, c), (5, "another text under the same id"), (6, None), (7, None)]
+    got = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert collections.Counter(map(tuple, got)) == collections.Counter([(None, a), (3, b + " more"), *rows[5:]])
+
+
 def test_classifier_on_held_out_labels(spark, data_dir):
     scores = quality_classifier.document_quality(spark, data_dir).filter("held_out")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
