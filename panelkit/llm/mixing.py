@@ -68,6 +68,10 @@ def mixing_cuts(sized: DataFrame, weights: tuple[int, ...], max_epochs: float) -
     sources = (
         sources.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0)))
         .withColumn("budget", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"))
+        # A budget rounded up to all words is one more whole epoch.
+        .withColumn("full", (F.col("source_size") > 0) & (F.col("budget") >= F.col("source_size")))
+        .withColumn("epochs", F.col("epochs") + F.col("full").cast("int"))
+        .withColumn("budget", F.when(F.col("full"), F.lit(0)).otherwise(F.col("budget")).cast("long")).drop("full")
     )
     sources = materialize(sources, "mix-sources")
 

@@ -229,6 +229,12 @@ def test_one_copy_of_each_text_stays_whatever_its_id(spark):
     assert collections.Counter(map(tuple, got)) == collections.Counter([(None, a), (3, b + " more"), *rows[5:]])
 
 
+def test_a_target_just_below_a_whole_epoch_takes_it(spark):
+    rows = [(1, "a b c d e f", "x"), (2, "g h", "y")]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(5, 2)).select("source", "mix.*")
+    assert {r.source: r.taken for r in mixed.collect()} == {"x": 6, "y": 2}
+
+
 def test_classifier_on_held_out_labels(spark, data_dir):
     scores = quality_classifier.document_quality(spark, data_dir).filter("held_out")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
