@@ -37,7 +37,7 @@ TAIL = 3
 
 #: Of the most frequent byte runs, so many scores at most go to every task;
 #: the others' are joined.
-CORE = 1 << 22
+CORE = 1 << 21
 
 #: Different byte runs that a task counts before it passes them on.
 COUNTED = 1 << 22
@@ -151,9 +151,9 @@ def gram_scores(gram_counts: DataFrame) -> DataFrame:
     """log10 probability of the last byte of each run after those before it:
     key, uses, log_p. The tree learns from ``n``; runs with none are scored."""
     start = F.col("key").bitwiseAND(F.lit(256**TAIL - 1))
-    short = gram_counts.filter("n > 0").groupBy(start.alias("key")).agg(F.sum("n").alias("n")).toPandas()
+    short = gram_counts.filter("n > 0").groupBy(start.alias("key")).agg(F.sum("n").alias("n")).toArrow()
     shared = gram_counts.sparkSession.sparkContext.broadcast(
-        kept_states(short["key"].to_numpy(np.uint64), short["n"].to_numpy(np.int64), range(TAIL))
+        kept_states(short["key"].to_numpy().astype(np.uint64), short["n"].to_numpy(), range(TAIL))
     )
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,10 +252,10 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     run_scores = materialize(gram_scores(counts.filter("kind = 'gram'")), "gram-scores")
 
     # Both are bounded, however large the corpus.
-    core = most_used(run_scores).toPandas().sort_values("key")
+    core = most_used(run_scores).toArrow().sort_by("key")
     common = words.filter(F.col("n") >= max(2, COMMON * tokens)).select("key", "n").toPandas().sort_values("key")
     shared = docs.sparkSession.sparkContext.broadcast(
-        (core["key"].to_numpy(np.int64), core["log_p"].to_numpy(float), common["key"].to_numpy(), common["n"].to_numpy())
+        (core["key"].to_numpy(), core["log_p"].to_numpy(), common["key"].to_numpy(), common["n"].to_numpy())
     )
     norm = np.log10(tokens + 0.5 * (distinct + 1))
     end_score = float(np.log10(ends + 0.5) - norm)

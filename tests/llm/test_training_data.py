@@ -181,7 +181,8 @@ def test_next_byte_probabilities_sum_to_one(docs):
 
 
 def test_long_contexts_stay_beside_any_amount_of_other_text(spark):
-    text = " ".join(random.Random(6).choice(["1-----a", "2-----b"]) for _ in range(400)).encode()
+    rng = random.Random(6)
+    text = " ".join(rng.choice(["1-----a", "2-----b"]) for _ in range(400)).encode()
     keys, n = np.unique(suffix_tree.grams([text])[0], return_counts=True)
     counts = [*zip(keys.tolist(), n.tolist(), n.tolist(), strict=True), (int.from_bytes(b"zzzzzzzz", "big"), 10**12, 10**12)]
     got = {r.key: r.log_p for r in suffix_tree.gram_scores(spark.createDataFrame(counts, "key long, n long, uses long")).collect()}
