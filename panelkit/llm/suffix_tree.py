@@ -40,7 +40,7 @@ TAIL = 3
 CORE = 1 << 21
 
 #: Different byte runs that a task counts before it passes them on.
-COUNTED = 1 << 22
+COUNTED = 1 << 20
 
 #: Words with at least this share of all words go to every task, 1 / COMMON
 #: at most; the others' counts are joined.
