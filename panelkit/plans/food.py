@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from panelkit.config import DEFAULT_CONFIG, PanelConfig
 from panelkit.functions import safe_double, try_year_from_range_end
+from panelkit.sources.csv_files import scan_csv
+from panelkit.sources.store import TableStore
 from panelkit.sources.tables import Feeds
 
 
@@ -137,6 +139,19 @@ def stage_food_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(res.path)
 
 
+def load_food_csv(spark: SparkSession, path: str, store: TableStore) -> DataFrame:
+    """Load food rows delivered as headed Latin-1 CSV files, in any column
+    order, and return the committed table ``food_csv_rows``.
+
+    Missing-value tokens become NULL in every column; other text comes in
+    unchanged. A file without a needed column, or a line number that is no
+    number, fails the load and leaves the table as it was.
+    """
+    columns = ["source_file", "line_no", "area", "item", "year", "value"]
+    rows = scan_csv(spark, path, columns).select(*columns)
+    return spark.read.parquet(store.write(rows.withColumn("line_no", F.col("line_no").cast("long")), "food_csv_rows").path)
+
+
 def food_conflict_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Food cells where several rows compete for one (area, item, end year),
     with the value the food load keeps (first non-missing in file order)."""

@@ -5,7 +5,7 @@ lists them. They run on DuckDB with the landed tables registered as views
 under their table names.
 """
 
-from panelkit.plans import analytics, audits, food, indicators, revisions, survey
+from panelkit.plans import analytics, audits, correlations, food, indicators, long_feeds, revisions, source_checks, survey
 
 # job name -> (job, reference SQL)
 _PAIRS = {
@@ -55,6 +55,9 @@ _PAIRS = {
     "area_poverty_gap_to_country": (analytics.area_poverty_gap_to_country, analytics.AREA_POVERTY_GAP_TO_COUNTRY_SQL),
     "poverty_data_gaps": (analytics.poverty_data_gaps, analytics.POVERTY_DATA_GAPS_SQL),
     "rows_dropped_by_spine": (analytics.rows_dropped_by_spine, analytics.ROWS_DROPPED_BY_SPINE_SQL),
+    "fuse_feeds_long": (long_feeds.fuse_feeds_long, long_feeds.FUSE_FEEDS_LONG_SQL),
+    "indicator_correlations": (correlations.indicator_correlations, correlations.INDICATOR_CORRELATIONS_SQL),
+    "poverty_known_at_survey": (source_checks.poverty_known_at_survey, source_checks.POVERTY_KNOWN_AT_SURVEY_SQL),
 }
 
 JOBS = {name: job for name, (job, _) in _PAIRS.items()}

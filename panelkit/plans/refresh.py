@@ -11,6 +11,7 @@ when no record arrived, and the panel then uses that table.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import dataclass, field
 
@@ -38,7 +39,10 @@ SURVEY_TABLE = "survey_table"
 SURVEY_REJECTED = "survey_rejected"
 PANEL_TABLE = "panel"
 PANEL_INPUTS = "panel_inputs"
-PANEL_VIEW = "panel_view"
+
+#: Raise this number with every change of how panel values are worked out, so
+#: that stored panels are built anew.
+PANEL_RULES = 2
 
 STAGE_COUNTS_SCHEMA = StructType(
     [
@@ -50,6 +54,12 @@ STAGE_COUNTS_SCHEMA = StructType(
 )
 
 
+def panel_view(spark: SparkSession, folder: str, root: str | None = None) -> str:
+    """Name of the catalogue view under which the panel of ``folder`` (or of
+    the store at ``root``) is published. Each has its own."""
+    return f"panel_{hashlib.sha1((root or dataset_root(spark, folder)).rstrip('/').encode()).hexdigest()[:12]}"
+
+
 @dataclass
 class StageResult:
     stage: str
@@ -71,6 +81,7 @@ class Refresh:
         self.spark = spark
         self.feeds = Feeds(spark, folder)
         self.store = TableStore(spark, root or dataset_root(spark, folder))
+        self.view = panel_view(spark, folder, root)
         self.config = config
         self.results: list[StageResult] = []
         # While a full run is in progress, finished versions wait here and
@@ -127,25 +138,36 @@ class Refresh:
         self.results.append(out)
         return out
 
-    def publish_panel(self, indicators: DataFrame, food: DataFrame, surveys: DataFrame) -> DataFrame:
-        f = self.feeds
-        panel = panel_frame(indicators, food, surveys, economy_directory(f.countries, f.areas), self.config)
-        self._write(panel, PANEL_TABLE)
-        if self.pending is not None:
-            self.store.commit(self.pending)
-            self.pending = []
-        return self.store.publish_view(PANEL_TABLE, PANEL_VIEW)
+    def inputs(self) -> DataFrame:
+        """What the panel depends on: the landed files, and its rules."""
+        rules = f"panel rules {PANEL_RULES}: {self.config}"
+        landed = landed_files(self.spark, self.feeds.folder)
+        return landed.unionByName(self.spark.createDataFrame([(rules, None, None)], landed.schema))
 
-    def run(self) -> DataFrame:
+    def build(self) -> DataFrame:
+        """Stage all feeds and write the new panel, without making any of it
+        current: readers keep the previous versions until :meth:`release`."""
         self.pending = []
         # Listed first: what lands during the run makes the panel out of date.
-        self._write(landed_files(self.spark, self.feeds.folder), PANEL_INPUTS)
+        self._write(self.inputs(), PANEL_INPUTS)
         ind = self.stage_indicators()
         food = self.stage_food()
         survey = self.stage_survey()
         for r in self.results:
             LOG.info("stage %s: read %d rows, wrote %d, rejected %d", r.stage, r.rows_read, r.rows_written, r.rows_rejected)
-        return self.publish_panel(ind.frame, food.frame, survey.frame)
+        f = self.feeds
+        panel = panel_frame(ind.frame, food.frame, survey.frame, economy_directory(f.countries, f.areas), self.config)
+        return self.spark.read.parquet(self._write(panel, PANEL_TABLE).path)
+
+    def release(self) -> DataFrame:
+        """Make everything built current at once and publish the panel."""
+        self.store.commit(self.pending or [])
+        self.pending = None
+        return self.store.publish_view(PANEL_TABLE, self.view)
+
+    def run(self) -> DataFrame:
+        self.build()
+        return self.release()
 
     def counts(self) -> DataFrame:
         rows = [(r.stage, r.rows_read, r.rows_written, r.rows_rejected) for r in self.results]
@@ -153,10 +175,11 @@ class Refresh:
 
 
 def published_panel(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Point the view ``panel_view`` at the last committed panel of
-    ``folder`` (found through the store's manifest) and return it; use it
-    where the catalogue is not kept between applications."""
-    return TableStore(spark, root or dataset_root(spark, folder)).publish_view(PANEL_TABLE, PANEL_VIEW)
+    """Publish the last committed panel of ``folder`` (found through the
+    store's manifest) again and return it; use it where the catalogue is not
+    kept between applications."""
+    refresh = Refresh(spark, folder, root)
+    return refresh.store.publish_view(PANEL_TABLE, refresh.view)
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,11 +191,11 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The published panel; it is refreshed first if its input files are not
-    those that it was built from."""
+    """The published panel; it is refreshed first if its input files or
+    rules are not those that it was built with."""
     refresh = Refresh(spark, folder)
     if refresh.store.exists(PANEL_INPUTS):
-        landed, used = landed_files(spark, folder), refresh.store.read(PANEL_INPUTS)
+        landed, used = refresh.inputs(), refresh.store.read(PANEL_INPUTS)
         if landed.exceptAll(used).isEmpty() and used.exceptAll(landed).isEmpty():
             return refresh.store.read(PANEL_TABLE)
     return refresh.run()

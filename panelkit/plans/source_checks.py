@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.config import POVERTY_SERIES
-from panelkit.functions import nan_to_null, safe_double
+from panelkit.functions import is_yearly_time, nan_to_null, safe_double, try_year_from_prefixed
+from panelkit.operators.cells import deliveries
 from panelkit.plans.analytics import _yearly_values
 from panelkit.plans.food import food_table
 from panelkit.plans.survey import survey_national_vs_subnational
+from panelkit.sources.responses import is_accepted
 from panelkit.sources.tables import Feeds, focus_economies
 
 UNDERNOURISHMENT_SERIES = "SN.ITK.DEFC.ZS"
@@ -68,3 +70,68 @@ def income_vs_multidimensional_poverty(spark: SparkSession, folder: str) -> Data
         F.col("nearest.year").alias("poverty_year"), F.col("nearest.value").alias("poverty_ratio"),
         (F.col("mpi_headcount") - F.col("nearest.value")).alias("gap"),
     )
+
+
+#: Length of the time spans by which moments meet the values valid then.
+SPAN_SECONDS = 91 * 86_400
+
+
+def latest_known(moments: DataFrame, observed: DataFrame) -> DataFrame:
+    """``moments`` (economy, moment; distinct) with the latest year for which
+    ``observed`` had a value at that moment: known_year, known_value,
+    delivered_at, and current_value, what that year's value is by now.
+
+    ``observed`` has economy, year, fetched_at and value, each delivery once;
+    a delivery holds until the next one of its year. Moments and deliveries
+    meet by economy and quarter, so an economy with very many of either is
+    dealt over many tasks, and a moment meets only a few deliveries a year.
+    """
+    cell = Window.partitionBy("economy", "year").orderBy("fetched_at")
+    last = F.timestamp_micros(F.lit(moments.agg(F.unix_micros(F.max("moment"))).first()[0]).cast("long"))
+
+    def span(moment: Column) -> Column:
+        return F.floor(F.unix_seconds(moment) / SPAN_SECONDS)
+
+    valid = observed.select(
+        F.col("economy").alias("of"), "year", "value", "fetched_at", F.lead("fetched_at").over(cell).alias("until"),
+        F.last("value").over(cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("current_value"),
+    ).filter(F.col("value").isNotNull() & (F.col("fetched_at") <= last))
+    valid = valid.withColumn("span", F.explode(F.sequence(span(F.col("fetched_at")), span(F.least("until", last)))))
+    asked = moments.withColumn("asked_span", span(F.col("moment")))
+    then = (F.col("economy") == F.col("of")) & (F.col("asked_span") == F.col("span")) & (F.col("fetched_at") <= F.col("moment"))
+    met = asked.join(valid, then & (F.col("until").isNull() | (F.col("moment") < F.col("until"))))
+    best = met.groupBy("economy", "moment").agg(F.max(F.struct("year", "value", "fetched_at", "current_value")).alias("best"))
+    return moments.join(best, ["economy", "moment"], "left").select(
+        "economy", "moment", F.col("best.year").alias("known_year"), F.col("best.value").alias("known_value"),
+        F.col("best.fetched_at").alias("delivered_at"), F.col("best.current_value").alias("current_value"),
+    )
+
+
+def poverty_known_at_survey(spark: SparkSession, folder: str) -> DataFrame:
+    """The income poverty figure that was known when each survey response was
+    fetched, with its present value."""
+    feeds = Feeds(spark, folder)
+    responses = feeds.survey_responses.filter(is_accepted()).select(F.col("request_key").alias("economy"), F.col("fetched_at").alias("moment")).distinct()
+    poverty = deliveries(feeds.observations.filter((F.col("series") == POVERTY_SERIES) & is_yearly_time("time")))
+    known = latest_known(responses, poverty.select("economy", try_year_from_prefixed("time").alias("year"), "fetched_at", "value"))
+    return known.toDF("request_key", "fetched_at", "poverty_year", "poverty_ratio", "delivered_at", "current_ratio")
+
+
+POVERTY_KNOWN_AT_SURVEY_SQL = """
+WITH responses AS (
+  SELECT DISTINCT request_key, fetched_at FROM survey_responses
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+),
+poverty AS (
+  SELECT DISTINCT economy, CAST(substr(time, 3) AS BIGINT) AS year, fetched_at, CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+  FROM indicator_obs WHERE series = 'SI.POV.DDAY' AND regexp_full_match(time, 'YR[0-9]{4}')
+),
+known AS (
+  SELECT r.request_key, r.fetched_at, p.year, arg_max({'v': p.value, 'f': p.fetched_at}, p.fetched_at) AS k
+  FROM responses r JOIN poverty p ON p.economy = r.request_key AND p.fetched_at <= r.fetched_at GROUP BY ALL
+),
+best AS (SELECT request_key, fetched_at, max(year) AS year, arg_max(k, year) AS k FROM known WHERE k.v IS NOT NULL GROUP BY ALL),
+now AS (SELECT economy, year, arg_max({'v': value}, fetched_at).v AS value FROM poverty GROUP BY ALL)
+SELECT r.request_key, r.fetched_at, b.year AS poverty_year, b.k.v AS poverty_ratio, b.k.f AS delivered_at, n.value AS current_ratio
+FROM responses r LEFT JOIN best b USING (request_key, fetched_at) LEFT JOIN now n ON n.economy = r.request_key AND n.year = b.year
+"""

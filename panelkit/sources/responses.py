@@ -43,12 +43,15 @@ _RAW_ENVELOPE = StructType([StructField("data", ArrayType(StringType()))])
 
 
 def is_json_object(body) -> Column:
-    """True when the text is one JSON object ('{}' included). The parser
-    stops after the first value, so the text is also read as the only item
-    of an array: anything that follows the object makes that invalid."""
+    """True when the text is one JSON object ('{}' included) and nothing else.
+
+    The parser stops after the first whole value, so the text is read as the
+    first item of an array, once alone and once before another item. Both
+    counts are right only if the text doesn't close the array itself."""
     body = F.col(body) if isinstance(body, str) else body
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+    followed = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    return body.rlike(r"^[ \t\r\n]*\{") & F.coalesce(alone & followed, F.lit(False))
 
 
 def is_accepted(status="status", body="body") -> Column:

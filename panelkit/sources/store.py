@@ -187,18 +187,20 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
-    def publish_view(self, name: str, view_name: str | None = None) -> DataFrame:
+    def publish_view(self, name: str, view_name: str | None = None, hidden: list[str] | None = None) -> DataFrame:
         """Point the catalogue's view ``view_name`` (default ``name``) at the
-        current version and return it. Every session that shares the
+        current version, without its ``hidden`` columns, and return it. Every session that shares the
         catalogue reads the new version from then on; a view of this session
         alone under the same name would hide it and goes."""
         current = self.current(name)
         if current is None:
             raise FileNotFoundError(f"table {name!r} has no committed version in {self.root}")
         view = view_name or name
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS SELECT * FROM parquet.`{current.path}`")
+        published = self.spark.read.parquet(current.path).drop(*hidden or [])
+        columns = ", ".join(f"`{c}`" for c in published.columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS SELECT {columns} FROM parquet.`{current.path}`")
         self.spark.catalog.dropTempView(view)
-        return self.spark.read.parquet(current.path)
+        return published
 
 
 def overwrite_table(store: TableStore, df: DataFrame, name: str) -> WriteResult:

@@ -258,14 +258,23 @@ def test_top_k_is_total_and_bounded(spark):
     assert [(r.code, r.rank) for r in got] == [(c, i + 1) for i, (_, c, _) in enumerate(expected)]
 
 
-def test_csv_reader_keeps_latin1_quotes_and_order(spark, tmp_path_factory):
+def test_csv_columns_are_found_by_each_files_header(spark, tmp_path):
     from panelkit.sources.csv_files import scan_csv
 
-    folder = tmp_path_factory.mktemp("csv")
-    text = 'Area,Value\n"Côte d\'Ivoire, Rep.",NA\n"say ""hi""",3\nBénin,\n'
-    (folder / "f.csv").write_bytes(text.encode("latin-1"))
-    got = scan_csv(spark, str(folder), ["Area", "Value"]).orderBy("file_order").collect()
-    assert [(r.Area, r.Value) for r in got] == [("Côte d'Ivoire, Rep.", None), ('say "hi"', "3"), ("Bénin", None)]
+    files = {
+        "a": 'Area,Note,Value\n"Côte d\'Ivoire, Rep.",x,NA\n"say ""hi""",,3\nBénin,x,\n',
+        "b": 'VALUE,area\r\n " <2.5",two  blanks \r\n"4","line\nbreak"\r\n',
+        "c": "area,value\n",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.replace(' " <2.5"', '" <2.5"').encode("latin-1"))
+    got = scan_csv(spark, str(tmp_path), ["Area", "Value"]).orderBy("file_order").collect()
+    assert [(r.Area, r.Value) for r in got] == [
+        ("Côte d'Ivoire, Rep.", None), ('say "hi"', "3"), ("Bénin", None), ("two  blanks ", " <2.5"), ("line\nbreak", "4"),
+    ]
+    (tmp_path / "d.csv").write_text("area,other\nx,1\n")
+    with pytest.raises(ValueError, match="d.csv lacks columns"):
+        scan_csv(spark, str(tmp_path), ["Area", "Value"])
 
 
 def test_year_without_benchmark_row_gets_null_benchmarks(spark):

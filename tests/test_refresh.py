@@ -41,7 +41,7 @@ def test_refresh_publishes_the_panel_and_reruns_identically(spark, small_dir, st
     r = Refresh(spark, small_dir, root=store_root)
     again = r.run()
     assert same(first, again)
-    assert same(spark.table("panel_view"), again)
+    assert same(spark.table(r.view), again)
     stages = [x.stage for x in r.results]
     assert stages == ["indicator", "food", "survey"]
     assert all(x.rows_written > 0 for x in r.results)
@@ -77,14 +77,15 @@ def test_survey_stage_keeps_previous_table_when_nothing_arrives(spark, small_dir
 
 
 def test_published_panel_is_found_again(spark, small_dir, store_root):
-    from panelkit.plans.refresh import published_panel
+    from panelkit.plans.refresh import panel_view, published_panel
 
     panel = Refresh(spark, small_dir, root=store_root).run()
-    other = spark.newSession()
-    assert other.table("panel_view").count() == panel.count() > 0
-    spark.sql("drop view panel_view")
+    view, other = panel_view(spark, small_dir, store_root), spark.newSession()
+    assert view != panel_view(spark, small_dir)
+    assert other.table(view).count() == panel.count() > 0
+    spark.sql(f"drop view {view}")
     assert same(published_panel(spark, small_dir, store_root), panel)
-    assert same(spark.table("panel_view"), panel)
+    assert same(spark.table(view), panel)
 
 
 def test_survey_field_missing_from_every_record_fails_before_commit(spark, small_dir, store_root):
@@ -129,7 +130,9 @@ def test_stage_row_counts_match_direct_counts(spark, small_dir, store_root):
 
 def test_readers_refresh_the_panel_only_when_files_changed(spark, small_dir, tmp_path):
     folder = str(tmp_path / "landed")
-    shutil.copytree(small_dir, folder)
+    os.makedirs(folder)
+    for name in os.listdir(small_dir):  # contents only: the data may be read-only
+        shutil.copyfile(os.path.join(small_dir, name), os.path.join(folder, name))
     store = Refresh(spark, folder).store
     for _ in range(2):
         assert same(current_panel(spark, folder), lazy_panel(spark, folder))
