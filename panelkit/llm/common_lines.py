@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.operators.joins import broadcast_if_small
 from panelkit.sources.store import TableStore, materialize, shared_root
 from panelkit.sources.tables import scan_table
 
@@ -147,9 +148,11 @@ def drop_common_lines(
     index = LineIndex(store or TableStore(spark, f"{shared_root(spark, 'panelkit-scratch')}/{spark.sparkContext.applicationId}/lines-{uuid.uuid4().hex}"), least_docs)
     for batch in newest_first(lines, batches):
         index.add(batch)
+    # Stored first, so that Spark knows its size and can split a common line's rows.
+    common = broadcast_if_small(materialize(index.common(), "common-lines"))
     # Rows equal in id and text lose the same lines.
     gone = (
-        lines.join(index.common(), "key").filter(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
+        lines.join(common, "key").filter(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
         .groupBy(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"))
         .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("gone"))
     )
