@@ -8,8 +8,11 @@ stores each step's result, so a lost executor costs one step at most.
 
 from __future__ import annotations
 
+import functools
 import os
+from itertools import accumulate, pairwise
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +21,37 @@ from panelkit.llm.near_texts import link_texts
 from panelkit.llm.packing import pack_documents
 from panelkit.llm.quality_classifier import score_quality
 from panelkit.llm.repeats import remove_repeats
-from panelkit.sources.store import materialize
+from panelkit.sources.store import delete_scratch, materialize, recorded_scratch
 from panelkit.sources.tables import scan_table
 
+#: Intermediate tables of earlier stages that may still be on disk.
+_SCRATCH: list[str] = []
 
+
+def tidy(stage):
+    """A stage that first deletes the intermediate tables of earlier ones.
+    Its documents are stored by then; those of a plan that still reads such
+    tables stay."""
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        delete_scratch(spark, _SCRATCH, keep=docs)
+        with recorded_scratch() as made:
+            kept = stage(spark, docs, sf_dir)
+        _SCRATCH.extend(made)
+        return kept
+
+    return run_stage
+
+
+@tidy
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier scores at 0.3 or more."""
     good = scan_table(spark, sf_dir, "labels").filter("quality = 1")
     return score_quality(docs, good, F.lit(True)).filter("score >= 0.3").drop("score")
 
 
+@tidy
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest
     id if any has one. Texts are told apart by themselves, so ids may be
@@ -45,21 +69,38 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return kept.unionByName(docs.filter(word_count(F.col("text")) == 0))
 
 
+def whole_characters(kept: pd.Series, spans: pd.Series) -> pd.Series:
+    """The text left of each document, without the rest of any character that
+    a cut went through. ``spans`` are the bytes cut out."""
+
+    def decode(left: bytes, cuts) -> str:
+        starts, ends = [s for s, _ in cuts], [e for _, e in cuts]
+        lengths = [s - e for s, e in zip(starts, [0, *ends], strict=False)]
+        places = [0, *accumulate(lengths), len(left)]
+        return "".join(left[a:b].decode(errors="ignore") for a, b in pairwise(places))
+
+    return pd.Series([decode(k, s) for k, s in zip(kept, spans, strict=True)], dtype=object)
+
+
+@tidy
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 200 bytes or more that occur again.
     A document that consists of such passages goes."""
     cut = remove_repeats(docs)
-    left = cut.filter((F.size("spans") == 0) | (F.length("kept") > 0)).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    text = F.pandas_udf(whole_characters, "string")("kept", "spans")
+    left = cut.filter((F.size("spans") == 0) | (F.length("kept") > 0)).withColumn("text", text)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(*[f"`{c}`" for c in docs.columns])
 
 
+@tidy
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents mixed to the sources' target weights, repeats as rows."""
     return mixed_documents(docs)
 
 
+@tidy
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of training sequences of 1,024 tokens."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

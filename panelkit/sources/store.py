@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -74,9 +76,36 @@ def materialize(df: DataFrame, label: str = "frame") -> DataFrame:
     app = spark.sparkContext.applicationId
     path = f"{shared_root(spark, 'panelkit-scratch')}/{app}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    for made in _RECORDS:
+        made.append(path)
     return spark.read.parquet(path)
 
 
+_RECORDS: list[list[str]] = []
+
+
+@contextmanager
+def recorded_scratch() -> Iterator[list[str]]:
+    """Collects the folders that :func:`materialize` writes inside the block."""
+    made: list[str] = []
+    _RECORDS.append(made)
+    try:
+        yield made
+    finally:
+        _RECORDS[:] = [other for other in _RECORDS if other is not made]
+
+
+def delete_scratch(spark: SparkSession, made: list[str], keep: DataFrame) -> None:
+    """Delete recorded folders that ``keep`` doesn't read, and take them off
+    the record. Frames that read them must not be used any more."""
+    used = keep.inputFiles()
+    for path in list(made):
+        if not any(path.rsplit("/", 1)[-1] in file for file in used):
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            made.remove(path)
+
+
 @dataclass
 class WriteResult:
     table_name: str
