@@ -29,7 +29,7 @@ from panelkit.plans.survey import (
     survey_frame,
 )
 from panelkit.sources.store import TableStore, dataset_root
-from panelkit.sources.tables import Feeds, deliveries_path, economy_directory, focus_economies
+from panelkit.sources.tables import Feeds, economy_directory, focus_economies, landed_files
 
 LOG = logging.getLogger("panelkit.refresh")
 
@@ -141,7 +141,7 @@ class Refresh:
     def inputs(self) -> DataFrame:
         """What the panel depends on: the landed files, and its rules."""
         rules = f"panel rules {PANEL_RULES}: {self.config}"
-        landed = landed_files(self.spark, self.feeds.folder)
+        landed = landed_files(self.spark, self.feeds.folder, ["countries", "areas", "indicator_obs", "food_rows", "survey_responses"])
         return landed.unionByName(self.spark.createDataFrame([(rules, None, None)], landed.schema))
 
     def build(self) -> DataFrame:
@@ -182,14 +182,6 @@ def published_panel(spark: SparkSession, folder: str, root: str | None = None) -
     return refresh.store.publish_view(PANEL_TABLE, refresh.view)
 
 
-def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Path, size and time of change of every file that the panel is built
-    from. Their contents are not read."""
-    tables = ("countries", "areas", "indicator_obs", "food_rows", "survey_responses")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([deliveries_path(folder, t) for t in tables])
-    return files.select("path", "length", "modificationTime")
-
-
 def current_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The published panel; it is refreshed first if its input files or
     rules are not those that it was built with."""

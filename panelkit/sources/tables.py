@@ -40,6 +40,14 @@ def scan_deliveries(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(deliveries_path(folder, name))
 
 
+def landed_files(spark: SparkSession, folder: str, names: list[str], known: DataFrame | None = None) -> DataFrame:
+    """Path, length and modificationTime of every landed file of the feeds
+    ``names``, without those that ``known`` lists alike. Contents aren't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([deliveries_path(folder, n) for n in names])
+    files = files.filter(F.col("path").endswith(".parquet")).select("path", "length", "modificationTime")
+    return files if known is None else files.join(known, files.columns, "left_anti")
+
+
 def scan_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Indicator records (series, economy, time, value, fetched_at) with NaN
     values turned into NULL, every record kept."""
