@@ -198,9 +198,9 @@ def capture_histories(captures: DataFrame) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, read the archives back and return the capture
-    index. The pages carry no fetch times, so their ids give the order."""
-    started = F.lit("2024-01-01 00:00:00").cast("timestamp")
-    captured_at = F.timestamp_seconds(F.unix_timestamp(started) + F.coalesce(F.col("page_id"), F.lit(0)))
+    index. The pages carry no fetch times: all get the same one, so their ids
+    give the order."""
+    captured_at = F.lit("2024-01-01 00:00:00").cast("timestamp")
     path = f"{shared_root(spark, 'panelkit-archives')}/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
     write_archives(scan_table(spark, folder, "pages").withColumn("captured_at", captured_at), path)
     return capture_histories(read_captures(spark, path))

@@ -117,24 +117,29 @@ def mix_sources(
     Sources share the words of all documents by weight; a source with too
     few repeats its documents, ``max_epochs`` times at most. The document at
     the cut gives only the words that its source still lacks. Reruns with
-    the same seed agree. Repeated rows have equal keys and share what is
-    taken at the cut alike. Null texts have no words; a null source is a
+    the same seed agree. Repeated rows have equal keys, and share what is
+    taken at the cut: their words add up to it, whatever the rounding. Null texts have no words; a null source is a
     source of its own; no rows give no rows.
     """
     keyed = docs.select(
         F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
         F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).alias("mix_key"),
         word_count(docs["text"]).alias("size"),
+        # Spreads rows evenly over 0 to 1, so that shares of equal rows add up.
+        ((F.pmod(F.monotonically_increasing_id(), F.lit(1 << 20)) * 0.6180339887498949 + F.spark_partition_id() * 0.7548776662466927) % 1).alias("spread"),
     )
     sized = materialize(keyed.select(F.col("row.source").alias("source"), "mix_key", "size"), "mix-sizes")
     cuts = materialize(mixing_cuts(sized, weights, max_epochs), "mix-cuts")
 
     place = unsigned_order("mix_key")
     share = F.col("cut_words") / F.col("cut_size")
-    rest = F.when(place < F.col("cut_key"), F.col("size")).when(
-        place == F.col("cut_key"), F.floor(F.col("size") * share)
-    ).otherwise(F.lit(0))
-    once_more = F.when(place < F.col("cut_key"), 1).when(place == F.col("cut_key"), F.round(share).cast("int")).otherwise(0)
+    alone = F.col("cut_size") <= F.col("size")
+    chosen = F.floor(share + F.col("spread")).cast("int")
+    at_cut = F.when(alone, F.least("cut_words", "size")).otherwise(F.floor(F.col("size") * share + F.col("spread")))
+    rest = F.when(place < F.col("cut_key"), F.col("size")).when(place == F.col("cut_key"), at_cut).otherwise(F.lit(0))
+    once_more = F.when(place < F.col("cut_key"), 1).when(
+        place == F.col("cut_key"), F.when(alone, F.round(share).cast("int")).otherwise(chosen)
+    ).otherwise(0)
     return keyed.join(cuts, F.expr("row.source <=> source")).select(
         "row.*",
         F.struct(

@@ -22,6 +22,9 @@ from panelkit.sources.tables import scan_table
 #: Vectors in a shard, links of a vector in each layer, searches at a time.
 SHARD, LINKS, TOGETHER = 20_000, 16, 512
 
+#: Numbers from here on stand for vectors without an id.
+UNNAMED = (1 << 63) - (1 << 48)
+
 
 class SmallWorld:
     """A hierarchical navigable small-world graph over unit vectors.
@@ -162,13 +165,27 @@ def best(ids: np.ndarray, sims: np.ndarray, most: int) -> tuple[np.ndarray, np.n
     return np.take_along_axis(ids, order, 1), np.take_along_axis(sims, order, 1)
 
 
-def audited_beam(graph: SmallWorld, queries: np.ndarray, least: float, recall: float, audits: int = 128) -> int:
-    """The beam with which a sample of searches finds ``recall`` of what brute
-    force finds. A beam as wide as the graph finds everything."""
-    sample = queries[np.linspace(0, len(queries) - 1, min(audits, len(queries))).astype(int)]
-    truth = sum(int((graph.x @ q >= least).sum()) for q in sample)
-    beam = 32
-    while beam < len(graph.x) and len(graph.within(sample, least, beam)[0]) < recall * truth:
+def audited_beam(graph: SmallWorld, queries: np.ndarray, least: float, recall: float, links: int = 200) -> int:
+    """The beam with which searches find ``recall`` of the links that brute
+    force finds. Queries are compared with all vectors until ``links`` links
+    are known, or all of them are; a vector's link with itself is none. A beam
+    as wide as the graph finds everything."""
+    spread = np.argsort(np.arange(len(queries)) * 0.6180339887498949 % 1)  # any first ones lie evenly
+    truth, used = 0, 0
+    while used < len(queries) and truth < links:
+        part = queries[spread[used : used + 128]]
+        near = np.argwhere(part @ graph.x.T >= least)
+        truth += int((part[near[:, 0]] != graph.x[near[:, 1]]).any(axis=1).sum())
+        used += len(part)
+    sample, beam = queries[spread[:used]], 32
+    while beam < len(graph.x):
+        found = 0
+        for at in range(0, used, TOGETHER // 2):
+            part = sample[at : at + TOGETHER // 2]
+            query, vector = graph.within(part, least, beam)
+            found += int((part[query] != graph.x[vector]).any(axis=1).sum())
+        if found >= recall * truth:
+            break
         beam *= 2
     return min(beam, max(len(graph.x), 1))
 
@@ -181,7 +198,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.99)
     Cosines are verified in double precision. A null label, or a vector that
     is null, empty, zero or holds a null or a number that is not finite, has
     no links. Equal vectors are searched once and linked with each other;
-    repeated rows count as one vector and get equal results. Vectors of
+    repeated rows count as one vector and get equal results, and so do rows
+    without a vec_id that hold equal vectors. Vectors of
     unequal length never link. No rows give no rows.
     """
     squares = F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double"))
@@ -189,8 +207,10 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.99)
     keyed = vectors.withColumn("vector_key", F.when(usable, F.xxhash64("label", F.size("embedding"), "embedding")))
     distinct = (
         keyed.filter("vector_key is not null").groupBy("vector_key").agg(
-            F.min("vec_id").alias("vec_id"), F.first("label").alias("label"), F.first("embedding").alias("embedding"),
-            F.count_distinct("vec_id").alias("copies"),
+            # Vectors without any id get one above all others, for as long as links are counted.
+            F.coalesce(F.min("vec_id"), F.lit(UNNAMED) + F.shiftrightunsigned("vector_key", 16)).alias("vec_id"),
+            F.first("label").alias("label"), F.first("embedding").alias("embedding"),
+            (F.count_distinct("vec_id") + F.max(F.col("vec_id").isNull().cast("int"))).alias("copies"),
         )
     )
     distinct = materialize(distinct.withColumn("kind", F.xxhash64("label", F.size("embedding"))), "vectors")
@@ -235,6 +255,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.99)
         .join(found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("links")), "vec_id", "left")
         .join(connected_components(found).withColumnRenamed("node", "vec_id"), "vec_id", "left")
         .select("vector_key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "vec_id").alias("component"))
+        .withColumn("component", F.when(F.col("component") < UNNAMED, F.col("component")))
     )
     return keyed.join(linked, "vector_key", "left").select(
         *[vectors[f"`{c}`"] for c in vectors.columns],

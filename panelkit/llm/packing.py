@@ -52,6 +52,17 @@ def load_encoding(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(text: str, encoding, tokenizer: str) -> np.ndarray:
+    """A text's ids. The fast encoder gives up on white space of hundreds of
+    thousands of characters; the slower one takes such texts."""
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        from tokenizers import Tokenizer
+
+        return np.array(Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFrame:
     """Full windows and the rest of every document: doc_id, start, length,
     ids_crc32 and doc_tokens, with the ids of a rest as little-endian uint32."""
@@ -64,7 +75,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int)
                 part = batch.slice(at, 500)
                 row, start, length, crc, total, rest = [], [], [], [], [], []
                 for i, text in enumerate(part.column("text").to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(token_ids(text or "", encoding, tokenizer), end_id).astype("<u4")
                     for s in range(0, len(ids), window):
                         piece = ids[s : s + window].tobytes()
                         row.append(i)
