@@ -26,15 +26,20 @@ def cell(time, value, country="A", part=None):
     return ("S", country, time, value, country, part or country)
 
 
-def test_refetch_writes_only_its_own_countries(spark, store_root):
-    table = PartitionedTable(TableStore(spark, store_root), "cells", "part")
-    table.replace(spark.createDataFrame([cell("1", 1.0), cell("2", None), cell("3", 3.0), cell("1", 9.0, "B"), cell("1", 5.0, "C")], CELLS))
+@pytest.mark.parametrize("by", ["part", "country_code"])
+def test_refetch_writes_only_its_own_countries(spark, store_root, by):
+    table = PartitionedTable(TableStore(spark, store_root), "cells", by)
+
+    def cells(*made):
+        return spark.createDataFrame(made, CELLS).drop(*{"part"} - {by})
+
+    table.replace(cells(cell("1", 1.0), cell("2", None), cell("3", 3.0), cell("1", 9.0, "B"), cell("1", 5.0, "C")))
     files = table.read(["B", "C"]).inputFiles()
-    refetched = spark.createDataFrame([cell("1", None), cell("2", None), cell("4", None), cell("1", 5.0, "C")], CELLS)
+    refetched = cells(cell("1", None), cell("2", None), cell("4", None), cell("1", 5.0, "C"))
     assert rows(merge_refetch(table, refetched)) == [("A", 4, 1, 1, True), ("C", 1, 0, 0, True)]
     after = rows(table.read().select("economy", "time", "value"))
     assert after == [("A", "1", None), ("A", "2", None), ("A", "3", 3.0), ("A", "4", None), ("B", "1", 9.0), ("C", "1", 5.0)]
-    assert set(table.read(["B"]).filter("part = 'B'").inputFiles()) <= set(files)
+    assert set(table.read(["B"]).inputFiles()) <= set(files)
     assert rows(merge_refetch(table, refetched)) == [("A", 4, 0, 0, True), ("C", 1, 0, 0, True)]
     assert rows(table.read().select("economy", "time", "value")) == after
     broken = refetched.withColumn("value", F.raise_error(F.lit("lost")).cast("double"))
