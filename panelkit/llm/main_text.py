@@ -3,8 +3,10 @@
 Menus, footers and boxes are the parts of a page that its site repeats. So
 every container element is hashed with all its text, the hashes are counted
 per host, and a container that recurs around many different contents goes. An
-article under several addresses is one content, so it is no template. On hosts
-with few pages, element names and classes tell the same parts.
+article under several addresses is one content, so it is no template, and
+lists and tables within an article always stay. Elements that hold no article
+text by their kind (nav, footer, form) or whose whole name says so
+(class="comment-list", but not id="related-work") go on hosts of any size.
 """
 
 from __future__ import annotations
@@ -12,7 +14,9 @@ from __future__ import annotations
 import hashlib
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,27 +25,39 @@ from pyspark.sql import functions as F
 from panelkit.sources.store import materialize
 from panelkit.sources.tables import scan_table
 
-#: A comment, an element whose content is not markup, or a tag.
+#: A comment, an element whose content is not markup, a tag, or a declaration.
+#: Each ends at the end of the page at the latest, so that a page is read once.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|iframe|title)\b[^>]*(?:>.*?(?:</\1\b[^>]*(?:>|\Z)|\Z)|\Z)"""
+    r"""|<(/?)([a-z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|<(?:[!?]|/(?![a-z]))[^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
-CONTAINERS = frozenset("article aside body dialog div footer form header main nav section table ul ol dl".split())
+LISTS = frozenset("table ul ol dl".split())
+CONTAINERS = LISTS | frozenset("article aside body dialog div footer form header main menu nav section".split())
 BLOCKS = CONTAINERS | frozenset(
     "address blockquote caption center dd details dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li p pre summary tbody td tfoot th thead tr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: A new one ends the open one.
 CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
-NEVER_TEXT = frozenset("nav aside footer form button select dialog menu head".split())
+NEVER_TEXT = frozenset("nav aside footer form button select dialog menu head noscript template svg".split())
+
+#: Elements that may go by their name. Headings and paragraphs never do.
+NAMED_PARTS = CONTAINERS - {"body", "main"} | {"li", "figure", "span", "ins"}
 #: Words in a class, id or role that name something other than the article.
 NOT_ARTICLE = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer "
-    "menu nav navbar navigation newsletter notice notices promo related share sharing sidebar social sponsored subscribe "
-    "alert popup modal complementary contentinfo replies".split()
+    "ad ads adsbygoogle advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments cookie "
+    "cookies disqus footer menu nav navbar navigation newsletter notice notices promo promos promotion related share sharing sidebar "
+    "social sponsored subscribe alert popup modal complementary contentinfo replies".split()
+)
+#: Words that may stand beside those in one name, and say nothing themselves.
+BESIDE = frozenset(
+    "area articles bar block body bottom box button buttons center consent container content div form global group inner item items js "
+    "left links list main media outer page panel post posts primary reader right secondary section signup site slot thread top unit user "
+    "widget wrap wrapper".split()
 )
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Containers with at least this share of all places, and so many at least, are
 #: common.
@@ -49,72 +65,103 @@ COMMON = 1e-5
 COMMON_PLACES = 1000
 
 
-def named_away(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element's name, class, id or role says it is not article text."""
-    if tag in NEVER_TEXT or tag == "header" and not in_article:
-        return True
-    if tag in ("html", "body", "article", "main") or not attributes:
-        return False
-    return any(not NOT_ARTICLE.isdisjoint(re.split(r"[^a-z]+", "".join(m).lower())) for m in NAMED.findall(attributes))
+def named_away(attributes: str) -> bool:
+    """Whether a whole class, id or role names something other than the article."""
+    for name in " ".join("".join(m) for m in NAMES.findall(attributes)).split():
+        words = {w.lower() for w in NAME_WORDS.findall(name)}
+        if words & NOT_ARTICLE and words <= NOT_ARTICLE | BESIDE:
+            return True
+    return False
+
+
+@dataclass
+class Element:
+    """An open element: why its text is left out ("form", "part" or ""), the
+    element that marks it as main text ("article", "main" or ""), the number
+    of blocks before it, and the digests of the texts and containers in it."""
+
+    tag: str
+    hidden: str = ""
+    mark: str = ""
+    first_block: int = 0
+    digests: list[bytes] = field(default_factory=list)
+
+    def child(self, tag: str, attributes: str, first_block: int) -> Element:
+        """The element that a start tag opens in this one."""
+        hidden = self.hidden
+        if tag in ("article", "main") and hidden == "form":  # some sites wrap whole pages in a form
+            hidden = ""
+        if tag == "form":
+            hidden = hidden or "form"
+        elif tag in NEVER_TEXT or tag == "header" and self.mark != "article" or attributes and tag in NAMED_PARTS and named_away(attributes):
+            hidden = "part"
+        mark = "article" if "article" in (tag, self.mark) else "main" if tag == "main" else self.mark
+        return Element(tag, hidden, mark, first_block)
+
+
+def digest(*parts: bytes) -> bytes:
+    return hashlib.blake2b(b"".join(parts), digest_size=8).digest()
 
 
 def page_text(page: str, template: frozenset[int] = frozenset()) -> tuple[str, set[int]]:
     """The main text of a page, one line for each block, and the hashes of
-    its containers. Containers whose hash is in ``template`` are left out,
-    and so are those named as something else. If the page has an article
-    (or else a main) element with text, only such elements count."""
-    blocks: list[tuple[str, str]] = []  # text, and the element that marks it as main text
-    content: list[str] = []  # every text so far, removed ones too: what the hashes cover
+    the containers that a site may repeat. Those whose hash is in
+    ``template`` are left out. If the page has an article (or else a main)
+    element with text, only such elements count."""
+    blocks: list[tuple[str, str]] = []  # text and mark
     inline: list[str] = []
-    open_elements: list[tuple[str, int, int, bool]] = []  # tag, its first block and content, whether it goes
+    opened = [Element("")]
+    open_tags: Counter[str] = Counter()
     hashes: set[int] = set()
-    hidden = 0
 
     def end_block() -> None:
-        text = " ".join(entities.unescape("".join(inline)).split())
+        text = " ".join("".join(inline).split())
         inline.clear()
         if text:
-            content.append(text)
-            if not hidden:
-                around = {e[0] for e in open_elements}
-                blocks.append((text, "article" if "article" in around else "main" if "main" in around else ""))
+            blocks.append((text, opened[-1].mark))
+            opened[-1].digests.append(digest(text.encode("utf-8", "surrogatepass")))
 
     def close() -> None:
-        nonlocal hidden
-        tag, block, start, gone = open_elements.pop()
-        hidden -= gone
-        if tag in CONTAINERS and tag not in ("body", "article", "main") and len(content) > start:
-            own = hashlib.blake2b("\n".join([tag, *content[start:]]).encode("utf-8", "surrogatepass"), digest_size=8)
-            hashes.add(key := int.from_bytes(own.digest(), "little", signed=True))
+        element = opened.pop()
+        open_tags[element.tag] -= 1
+        if not element.digests:
+            return
+        own = digest(element.tag.encode("utf-8", "surrogatepass"), b" ", *element.digests)
+        opened[-1].digests.append(own)
+        if element.tag in CONTAINERS - {"body", "article", "main"} and not (element.tag in LISTS and element.mark == "article"):
+            hashes.add(key := int.from_bytes(own, "little", signed=True))
             if key in template:
-                del blocks[block:]
+                del blocks[element.first_block :]
 
     at = 0
     for m in MARKUP.finditer(page):
-        inline.append(page[at : m.start()])
+        if not opened[-1].hidden:
+            inline.append(entities.unescape(page[at : m.start()]))
         at = m.end()
-        tag, ending = (m[3] or "").lower(), m[2]
-        if not tag:
-            continue
+        tag = (m[3] or "").lower()
         if tag == "br":
             inline.append(" ")
         if tag in BLOCKS:
             end_block()
-        if ending:
-            if any(e[0] == tag for e in open_elements):
-                while open_elements[-1][0] != tag:
+        if not tag or tag in VOID:
+            continue
+        if m[2]:
+            if open_tags[tag]:
+                while opened[-1].tag != tag:
                     close()
                 close()
-        elif tag not in VOID and (tag in BLOCKS or tag in NEVER_TEXT or NAMED.search(m[4])):
-            if tag in CLOSES_ITSELF or tag in CONTAINERS:
-                while open_elements and open_elements[-1][0] in CLOSES_ITSELF and (open_elements[-1][0] == tag or open_elements[-1][0] == "p"):
-                    close()
-            gone = named_away(tag, m[4], any(e[0] == "article" for e in open_elements))
-            open_elements.append((tag, len(blocks), len(content), gone))
-            hidden += gone
-    inline.append(page[at:])
+            continue
+        if tag in BLOCKS:
+            while opened[-1].tag in CLOSES_ITSELF and (opened[-1].tag == tag or opened[-1].tag == "p"):
+                close()
+        element = opened[-1].child(tag, m[4], len(blocks))
+        if tag in BLOCKS or element.hidden:
+            opened.append(element)
+            open_tags[tag] += 1
+    if not opened[-1].hidden:
+        inline.append(entities.unescape(page[at:]))
     end_block()
-    while open_elements:
+    while len(opened) > 1:
         close()
     marks = {mark for _, mark in blocks}
     best = "article" if "article" in marks else "main" if "main" in marks else ""
