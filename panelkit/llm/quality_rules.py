@@ -22,11 +22,11 @@ BLANKS = " \t\n\x0b\f\r"
 
 #: Least spread of each transformed statistic. Documents of one source can
 #: agree to the last digit, and a difference below this says nothing.
-LEAST_SPREAD = {"log_length": 0.5, "log_word_length": 0.1, "symbol_rate": 0.04, "dup_line_rate": 0.1, "repeat_rate": 0.15}
+LEAST_SPREAD = {"log_length": 0.5, "log_word_length": 0.1, "symbol_rate": 0.04, "dup_line_rate": 0.1, "repeat_rate": 0.1}
 FEATURES = tuple(LEAST_SPREAD)
 
-#: Median and 97.5th percentile of chi-square with five degrees of freedom.
-CHI2_MEDIAN, CHI2_975 = 4.351, 12.833
+#: Median, 97.5th and 99.999th percentile of chi-square with five degrees of freedom.
+CHI2_MEDIAN, CHI2_975, CHI2_99999 = 4.351, 12.833, 30.856
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def apply_quality_rules(
     docs: DataFrame,
     min_words: int = 50,
     max_repeat_share: float = 0.5,
-    cutoff: float = 30.0,
+    cutoff: float = CHI2_99999,
     support: float = 0.75,
     steps: int = 3,
 ) -> DataFrame:
@@ -165,7 +165,8 @@ def apply_quality_rules(
     than ``min_words`` words, or more than ``max_repeat_share`` of them in
     repeated three-word windows), ``outlier_distance`` (null where
     base_failed) and ``kept``. A document passes if its squared distance
-    from the centre of its language and source is at most ``cutoff``.
+    from the centre of its language and source is at most ``cutoff``, which
+    one ordinary text in 100,000 exceeds.
     Copies count once in the estimates, so a mass of them does not make the
     others outliers. Null languages and sources are kinds of their own;
     repeated rows get equal results; no rows give no rows.

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from panelkit.llm import archives, mixing, near_vectors, packing
+from panelkit.llm import archives, mixing, near_vectors, packing, quality_rules
 
 
 def test_pages_with_huge_ids_are_archived(spark, tmp_path):
@@ -70,3 +70,13 @@ def test_scratch_tables_of_earlier_stages_go(spark):
     assert {r.doc_id for r in second.collect()} == {1, 3}
     corpus_pipeline.cut_repeats(spark, docs, "")
     assert made and not set(made) & set(corpus_pipeline._SCRATCH)
+
+
+def test_repeated_phrases_alone_make_an_outlier(spark):
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 10**6, 300)) for _ in range(80)]
+    phrases = " ".join(f"w{n}" for n in rng.integers(0, 10**6, 180)) + " buy it right now" * 30
+    rows = [(i, text, "en", "s") for i, text in enumerate([*texts, phrases])]
+    got = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in got if not r.kept} == {80}
+    assert not any(r.base_failed for r in got)
