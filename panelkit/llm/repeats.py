@@ -8,11 +8,14 @@ arrays of equal size merge, so every suffix is merged a few times at most.
 
 Most suffixes never meet. Each one is dealt by the smallest 32-byte string
 near its beginning, which equal suffixes share, and those whose string
-occurs nowhere else are left out before any text is sent.
+occurs nowhere else are left out before any text is sent. Of what a text or a
+task holds several times, such as a row of dots or a license that many texts
+quote, one copy is sent, and the others are known to be repeats at once.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +34,14 @@ GRAM = 32
 #: the suffix begins before it.
 TOGETHER = 50_000
 
+#: Strings with at least this share of all places, and so many at least, go
+#: to every task, 1 / COMMON at most; the others are joined.
+COMMON = 1e-5
+COMMON_PLACES = 1000
+
+#: Different stretches that a task remembers to send them once.
+REMEMBERED = 200_000
+
 _CODES = np.random.default_rng(41).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0xD6E8FEB86659FD93
 
@@ -74,6 +85,22 @@ def anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return grams[at], at, first, np.append(first[1:], n) - 1
 
 
+def once_each(raw: np.ndarray, found: tuple[np.ndarray, ...], length: int) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, np.ndarray]]:
+    """Of runs of suffixes that a text holds several times, as in a row of
+    dots, the first one each; and the spans (first, last) of all of them."""
+    anchor, _, first, last = found
+    if len(np.unique(anchor)) == len(anchor):
+        return found, (first[:0], last[:0])
+    # A run is shorter than a suffix, so its first and last suffix cover it.
+    suffixes = fingerprints(raw, length)
+    runs = mix(suffixes[first] * np.uint64(_BASE) + suffixes[last]) + (last - first).astype(np.uint64)
+    _, one, of, times = np.unique(runs, return_index=True, return_inverse=True, return_counts=True)
+    first, last = first[times[of] > 1], last[times[of] > 1]
+    begins = np.flatnonzero(np.concatenate(([True], first[1:] != last[:-1] + 1))[: len(first)])
+    ends = np.append(begins[1:], len(first))[: len(begins)] - 1
+    return tuple(column[np.sort(one)] for column in found), (first[begins], last[ends])
+
+
 class IndexFamily:
     """Sorted suffixes in arrays of growing size, and which were met again."""
 
@@ -120,26 +147,36 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, at = text_bytes(batch.column("body"))
-            found = [anchors(raw[a:b], length) for a, b in zip(at[:-1], at[1:], strict=True)]
-            if not found:
-                continue
-            n = np.array([len(f[0]) for f in found])
-            own = batch.column("text_key").take(pa.array(np.repeat(np.arange(len(n)), n)))
-            anchor, *places = (np.concatenate([f[i] for f in found]) for i in range(4))
-            yield pa.RecordBatch.from_arrays(
-                [own, pa.array(anchor.view(np.int64)), *(pa.array(p, pa.int32()) for p in places)], ["text_key", "anchor", "at", "first", "last"]
-            )
+            found, known = [], []
+            for a, b in zip(at[:-1], at[1:], strict=True):
+                runs, repeats = once_each(raw[a:b], anchors(raw[a:b], length), length)
+                found.append(runs)
+                known.append((repeats[0], repeats[0], *repeats))
+            for rows, is_known in ((found, False), (known, True)):
+                n = np.array([len(f[0]) for f in rows], dtype=np.int64)
+                if not n.sum():
+                    continue
+                own = batch.column("text_key").take(pa.array(np.repeat(np.arange(len(n)), n)))
+                anchor, *places = (np.concatenate([f[i] for f in rows]) for i in range(4))
+                anchor = pa.nulls(len(anchor), pa.int64()) if is_known else pa.array(anchor.view(np.int64))
+                yield pa.RecordBatch.from_arrays([own, anchor, *(pa.array(p, pa.int32()) for p in places)], ["text_key", "anchor", "at", "first", "last"])
 
     chosen = texts.filter("chosen").select("text_key", "body")
     runs = materialize(chosen.mapInArrow(find_anchors, "text_key long, anchor long, at int, first int, last int"), "anchors")
-    shared = runs.groupBy("anchor").count().filter("count > 1")
+    known = runs.filter("anchor is null").select("text_key", F.col("first").cast("long"), F.col("last").cast("long"))
+    runs = runs.filter("anchor is not null")
+    shared = materialize(runs.groupBy("anchor").count().filter("count > 1"), "shared-strings")
+    common = F.col("count") >= max(COMMON_PLACES, COMMON * runs.count())
+    marked = runs.join(F.broadcast(shared.filter(common)), "anchor", "left")
+    rarer = marked.filter("count is null").drop("count").join(shared.filter(~common), "anchor")
     wanted = (
-        runs.join(shared, "anchor").groupBy("text_key")
+        marked.filter("count is not null").unionByName(rarer).groupBy("text_key")
         .agg(F.collect_list(F.struct("anchor", "at", "first", "last", F.ceil(F.col("count") / TOGETHER).cast("int").alias("slices"))).alias("runs"))
     )
     wanted = materialize(wanted, "shared-anchors")
 
     def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[bytes, tuple[int, int, int] | None] = {}  # the place of each stretch, until it is known to be repeated
         for batch in batches:
             keys, bodies = batch.column("text_key").to_pylist(), batch.column("body").cast(pa.binary())
             for key, body, runs in zip(keys, bodies, batch.column("runs"), strict=True):
@@ -150,21 +187,41 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                     for part in range((run["at"] - run["last"]) // step, (run["at"] - run["first"]) // step + 1):
                         first = max(run["first"], run["at"] - (part + 1) * step + 1)
                         last = min(run["last"], run["at"] - part * step)
-                        rows.append((run["anchor"], part, key, first, body[first : last + length]))
+                        context = body[first : last + length]
+                        stretch = hashlib.blake2b(context, digest_size=16).digest()
+                        if stretch not in sent:
+                            if len(sent) >= REMEMBERED:
+                                sent.clear()
+                            sent[stretch] = key, first, last
+                            rows.append((run["anchor"], part, key, first, last, context))
+                            continue
+                        # Rows without a context are known repeats; any task may pass them on.
+                        if sent[stretch]:
+                            rows.append((key, 0, *sent[stretch], None))
+                            sent[stretch] = None
+                        rows.append((key, 0, key, first, last, None))
                 for i in range(0, len(rows), 5000):
-                    anchor, part, own, first, context = zip(*rows[i : i + 5000], strict=True)
+                    anchor, part, own, first, last, context = zip(*rows[i : i + 5000], strict=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchor), pa.array(part, pa.int32()), pa.array(own), pa.array(first, pa.int32()), pa.array(context, pa.binary())],
-                        ["anchor", "part", "text_key", "first", "context"],
+                        [pa.array(anchor), pa.array(part, pa.int32()), pa.array(own), pa.array(first, pa.int32()), pa.array(last, pa.int32()),
+                         pa.array(context, pa.binary())],
+                        ["anchor", "part", "text_key", "first", "last", "context"],
                     )
 
     contexts = chosen.join(wanted, "text_key").select("text_key", "body", "runs").mapInArrow(
-        cut_contexts, "anchor long, part int, text_key long, first int, context binary"
+        cut_contexts, "anchor long, part int, text_key long, first int, last int, context binary"
     )
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family, own, places = IndexFamily(), [], []
         for batch in batches:
+            repeats = batch.filter(batch.column("context").is_null())
+            yield pa.RecordBatch.from_arrays(
+                [repeats.column("text_key"), *(repeats.column(c).cast(pa.int64()) for c in ("first", "last"))], ["text_key", "first", "last"]
+            )
+            batch = batch.filter(batch.column("context").is_valid())
+            if not batch.num_rows:
+                continue
             raw = np.frombuffer(b"".join(batch.column("context").to_pylist()), np.uint8)
             sizes = np.array([len(c) for c in batch.column("context").to_pylist()], dtype=np.int64)
             n = sizes - length + 1
@@ -182,7 +239,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             [pa.array(own[starts]), pa.array(places[starts].astype(np.int64)), pa.array(places[ends].astype(np.int64))], ["text_key", "first", "last"]
         )
 
-    return contexts.repartition("anchor", "part").mapInArrow(match, "text_key long, first long, last long")
+    return contexts.repartition("anchor", "part").mapInArrow(match, "text_key long, first long, last long").unionByName(known)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:

@@ -117,6 +117,23 @@ def test_repeats_equal_brute_force(docs, texts):
     assert collections.Counter((r.doc_id, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()) == expected
 
 
+def test_rows_of_one_sign_and_common_passages_equal_brute_force(spark, monkeypatch):
+    license_text = " ".join(words(21, 120))
+    rows = [f"{i} {license_text} {' '.join(words(i, i % 7))}" for i in range(40)] + ["." * n for n in (199, 200, 201, 900)]
+    rows += ["a" + "." * 200 + "b", "-=" * 300, "=" + "-=" * 99 + "-", "only once " + "~" * 200, "abc" * 70, " ".join(words(22, 90)) * 2]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(3)
+    bodies = [t.encode() for t in rows]
+    seen = collections.Counter(b[i : i + 200] for b in bodies for i in range(len(b) - 199))
+    expected = {}
+    for i, b in enumerate(bodies):
+        gone = {j + k for j in range(len(b) - 199) if seen[b[j : j + 200]] > 1 for k in range(200)}
+        expected[i] = bytes(c for j, c in enumerate(b) if j not in gone)
+    for common, remembered in ((1000, 200_000), (10, 3)):
+        monkeypatch.setattr(repeats, "COMMON_PLACES", common)
+        monkeypatch.setattr(repeats, "REMEMBERED", remembered)
+        assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == expected
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     x = np.repeat(rng.normal(size=(60, 16)), 5, axis=0) + rng.normal(size=(300, 16)) * 0.2
