@@ -18,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.operators.joins import broadcast_if_small
+from panelkit.sources.store import materialize
+
 
 def exact_median(df: DataFrame, group: list[str], value: str, accuracy: int = 100_000, out: str = "median") -> DataFrame:
     """Exact median of ``value`` per group (NULLs ignored; an even count
@@ -39,6 +42,9 @@ def exact_median(df: DataFrame, group: list[str], value: str, accuracy: int = 10
         *group, "n", k1.alias("__k1"), k2.alias("__k2"),
         F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi"), "__min", "__max",
     )
+    # One row per group, sent to the values: a join by group would gather a
+    # huge group's values in one task.
+    sketch = broadcast_if_small(materialize(sketch, "median-sketch"))
     joined = vals.join(sketch, group, "inner")
     lo, hi = F.col("__lo"), F.col("__hi")
     # Verify the bracket holds both middle ranks; a group whose sketch
@@ -55,6 +61,7 @@ def exact_median(df: DataFrame, group: list[str], value: str, accuracy: int = 10
         F.when(ok, F.col("__hi")).otherwise(F.col("__max")).alias("__hi"),
         F.when(ok, F.col("__below")).otherwise(F.lit(0)).alias("__below"),
     )
+    sk = broadcast_if_small(materialize(sk, "median-bracket"))
     inside = (
         vals.join(sk.select(*group, "__lo", "__hi"), group, "inner")
         .filter((F.col("__x") >= F.col("__lo")) & (F.col("__x") <= F.col("__hi")))
