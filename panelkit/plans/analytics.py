@@ -30,7 +30,7 @@ def _yearly_values(obs: DataFrame, series: list[tuple[str, str]], years: tuple[i
     sel = obs.filter(F.col("series").isin([s for s, _ in series])).withColumn("year", y).filter(F.col("year").isNotNull())
     if years is not None:
         sel = sel.filter(F.col("year").between(*years))
-    return pivot_latest(sel, ["economy", "year"], "series", "value", "fetched_at", series)
+    return pivot_latest(sel.repartition("economy"), ["economy", "year"], "series", "value", "fetched_at", series)
 
 
 # ---------------------------------------------------------------------------

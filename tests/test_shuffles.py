@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 from panelkit.operators import cells
-from panelkit.plans import revisions
+from panelkit.plans import indicators, revisions
 from panelkit.sources.tables import scan_observations
 
 
@@ -41,3 +41,8 @@ def test_cells_are_dealt_out_once_by_series_and_economy(spark, landed):
 def test_more_records_make_more_tasks(spark, landed, monkeypatch):
     monkeypatch.setattr(cells, "TASK_RECORDS", 10)
     assert shuffles(cells.current_cells(scan_observations(spark, landed)))[0].endswith(" 40")
+
+
+def test_wide_rows_are_dealt_out_by_economy_before_the_pivot(spark, landed):
+    wide = indicators.wide_cells(scan_observations(spark, landed), [("S0", "a"), ("S1", "b")])
+    assert keys(shuffles(wide)) == [["economy"]]
