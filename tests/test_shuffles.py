@@ -4,6 +4,7 @@ records are made up for these tests."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelkit.operators import cells
 from panelkit.plans import indicators, revisions
@@ -46,3 +47,15 @@ def test_more_records_make_more_tasks(spark, landed, monkeypatch):
 def test_wide_rows_are_dealt_out_by_economy_before_the_pivot(spark, landed):
     wide = indicators.wide_cells(scan_observations(spark, landed), [("S0", "a"), ("S1", "b")])
     assert keys(shuffles(wide)) == [["economy"]]
+
+
+def test_outliers_need_no_join_that_gathers_a_series(spark, landed):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        flags = revisions.revision_outlier_flags(spark, landed)
+        assert shuffles(flags) == []
+        assert flags.filter(F.col("outlier").isNull()).isEmpty() and not flags.isEmpty()
+    finally:
+        spark.conf.set(key, before)
