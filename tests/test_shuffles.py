@@ -59,3 +59,15 @@ def test_outliers_need_no_join_that_gathers_a_series(spark, landed):
         assert flags.filter(F.col("outlier").isNull()).isEmpty() and not flags.isEmpty()
     finally:
         spark.conf.set(key, before)
+
+
+def test_stored_deliveries_tell_of_a_cell_without_a_shuffle(spark, landed):
+    from panelkit.sources.store import TableStore, dataset_root
+
+    history = revisions.indicator_value_history(spark, landed)
+    lists = TableStore(spark, dataset_root(spark, landed)).read(revisions.DELIVERIES_TABLE)
+    assert lists.count() == lists.select(*cells.CELL_KEYS).distinct().count() == 200
+    versions = revisions.listed_versions(lists)
+    assert shuffles(versions) == []
+    assert versions.exceptAll(history).isEmpty() and history.exceptAll(versions).isEmpty()
+    assert history.filter("valid_to is not null").count() == 2 * 20 * 5 * 4 // 5
