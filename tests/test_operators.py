@@ -346,3 +346,15 @@ def test_utc_timestamp_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert micros == int(dt.datetime(2025, 7, 7, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
+
+def test_a_survey_record_is_parsed_once_for_all_its_text_fields(spark):
+    from panelkit.sources.responses import explode_records
+
+    # Made up for this test.
+    body = '{"data": [{"location_code": "ETH", "location_name": 7, "admin1_code": "A1", "mpi": 0.5}]}'
+    records = explode_records(spark.createDataFrame([(body,)], "body string"), keep=[])
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+    got = records.first()["record"]
+    assert (got.location_code, got.location_name, got.admin1_code, got.mpi) == ("ETH", None, "A1", 0.5)
