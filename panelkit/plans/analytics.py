@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelkit.config import DEFAULT_CONFIG, POPULATION_SERIES, POVERTY_SERIES, PanelConfig
 from panelkit.functions import is_yearly_time, try_year_from_prefixed, year_prefix, year_text_key
-from panelkit.operators.cells import current_cells, yearly_cells
+from panelkit.operators.cells import current_cells, dealt_by, yearly_cells
 from panelkit.operators.joins import LOOKUP_MAX_ROWS, broadcast_if_small
 from panelkit.operators.reshape import pivot_latest
 from panelkit.operators.stats import rank_desc, top_k
@@ -30,7 +30,7 @@ def _yearly_values(obs: DataFrame, series: list[tuple[str, str]], years: tuple[i
     sel = obs.filter(F.col("series").isin([s for s, _ in series])).withColumn("year", y).filter(F.col("year").isNotNull())
     if years is not None:
         sel = sel.filter(F.col("year").between(*years))
-    return pivot_latest(sel.repartition("economy"), ["economy", "year"], "series", "value", "fetched_at", series)
+    return pivot_latest(dealt_by(sel, "economy"), ["economy", "year"], "series", "value", "fetched_at", series)
 
 
 # ---------------------------------------------------------------------------

@@ -49,6 +49,12 @@ def test_wide_rows_are_dealt_out_by_economy_before_the_pivot(spark, landed):
     assert keys(shuffles(wide)) == [["economy"]]
 
 
+def test_more_records_make_more_tasks_for_wide_rows(spark, landed, monkeypatch):
+    monkeypatch.setattr(cells, "TASK_RECORDS", 10)
+    wide = indicators.wide_cells(scan_observations(spark, landed), [("S0", "a"), ("S1", "b")])
+    assert shuffles(wide)[0].endswith(" 40")
+
+
 def test_outliers_need_no_join_that_gathers_a_series(spark, landed):
     key = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(key)
