@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from panelkit.config import PanelConfig
 from panelkit.operators import cells
 from panelkit.plans import indicators, revisions
 from panelkit.sources.tables import scan_observations
@@ -55,6 +56,12 @@ def test_more_records_make_more_tasks_for_wide_rows(spark, landed, monkeypatch):
     assert shuffles(wide)[0].endswith(" 40")
 
 
+def test_more_records_make_more_tasks_for_data_years(spark, landed, monkeypatch):
+    monkeypatch.setattr(cells, "TASK_RECORDS", 10)
+    years = indicators.metric_data_years(spark, landed, PanelConfig(series=(("S0", "a"), ("S1", "b"))))
+    assert shuffles(years)[0].endswith(" 40")
+
+
 def test_outliers_need_no_join_that_gathers_a_series(spark, landed):
     key = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(key)
