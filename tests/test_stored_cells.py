@@ -4,6 +4,7 @@ delivery, on rows worked out by hand. All rows are made up for these tests."""
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +130,18 @@ def test_level_shifts(values, expected):
     assert [year for year, _ in found] == expected
     if expected == [2012]:
         assert found[0][1] == pytest.approx(4.0, abs=0.1)
+
+
+def test_series_of_one_length_are_cut_together(monkeypatch):
+    rng = np.random.default_rng(3)
+    series = [
+        (np.sort(rng.choice(np.arange(1960, 2025), n, replace=False)), 0.1 * rng.normal(size=n) + 9.0 * (np.arange(n) >= n // 2))
+        for n in (12, 7, 12, 30, 3, 12)
+    ]
+    points = pa.array([[{"year": y, "value": v} for y, v in zip(*own, strict=True)] for own in series])
+    calls, together = [], level_shifts.shifts_together
+    monkeypatch.setattr(level_shifts, "shifts_together", lambda years, values: calls.append(years.shape) or together(years, values))
+    found = level_shifts.shifts_of(points).to_pylist()
+    assert calls == [(1, 3), (1, 7), (3, 12), (1, 30)]
+    assert [[(s["year"], s["jump"]) for s in own] for own in found] == [level_shifts.level_shifts(*own) for own in series]
+    assert found[3] and found[5]
