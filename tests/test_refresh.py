@@ -5,12 +5,14 @@ year on a mapped food row) is made up for the test."""
 import os
 import shutil
 import tempfile
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelkit.plans.panel import lazy_panel
 from panelkit.plans.refresh import FOOD_TABLE, INDICATOR_TABLE, PANEL_TABLE, SURVEY_TABLE, Refresh, current_panel
+from panelkit.sources import store
 from panelkit.sources.tables import TABLE_NAMES
 
 
@@ -143,3 +145,21 @@ def test_readers_refresh_the_panel_only_when_files_changed(spark, small_dir, tmp
     obs.withColumns({"fetched_at": later, "value": F.col("value") + 1}).write.parquet(f"{folder}/indicator_obs-2.parquet")
     assert same(current_panel(spark, folder), lazy_panel(spark, folder))
     assert store.versions("panel").count() == 2
+
+
+def test_tables_are_written_in_methods_short_enough_to_compile(spark, store_root, monkeypatch):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    seen, short_methods = [], store.short_methods
+
+    @contextmanager
+    def watched(session):
+        with short_methods(session):
+            yield
+            seen.append(session.conf.get(key))
+
+    monkeypatch.setattr(store, "short_methods", watched)
+    before = spark.conf.get(key)
+    store.TableStore(spark, store_root).write(spark.range(3), "numbers")
+    store.materialize(spark.range(3))
+    assert seen == ["8000", "8000"]
+    assert spark.conf.get(key) == before
