@@ -5,7 +5,7 @@ import re
 
 from panelkit.plans import analytics, indicators
 from panelkit.plans.food import area_labels, food_frame
-from panelkit.plans.panel import panel_frame
+from panelkit.plans.panel import lazy_panel, panel_frame
 from panelkit.plans.survey import survey_frame
 from panelkit.sources.tables import Feeds, economy_directory
 
@@ -48,3 +48,8 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
 def test_top_k_limits_rows_before_the_shuffle(spark, data_dir):
     text = plan_text(analytics.top_poverty_per_year(spark, data_dir))
     assert "WindowGroupLimit" in text
+
+
+def test_panel_carries_each_label_once(spark, small_dir):
+    plan = lazy_panel(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"last({label}#") for label in ("region", "name_c", "name_a")] == [1, 1, 1]
